@@ -24,17 +24,17 @@ def status_code_map(codes: Mapping[str, int]) -> Column:
     return F.create_map(*pairs)
 
 
-def codes_from_table(status_codes: DataFrame | None) -> dict[str, int] | None:
-    """Read a (status, code) table into a dict when it is small enough to inline.
+def codes_from_table(status_codes: DataFrame | None) -> dict[str, int] | DataFrame:
+    """The status code lookup as a dict when small enough to inline, else the table itself.
 
-    Returns None when the table has more than MAX_INLINE_CODES rows; callers
-    then join it instead.
+    At most MAX_INLINE_CODES + 1 rows are read on the driver; a larger table is
+    returned unchanged so that callers join it instead.
     """
     if status_codes is None:
         return dict(DEFAULT_STATUS_CODES)
     rows = status_codes.select("status", "code").limit(MAX_INLINE_CODES + 1).collect()
     if len(rows) > MAX_INLINE_CODES:
-        return None
+        return status_codes
     return {r["status"]: int(r["code"]) for r in rows}
 
 

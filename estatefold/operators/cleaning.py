@@ -16,7 +16,7 @@ from estatefold.functions.parse import (
     parse_price,
     parse_whole_int,
 )
-from estatefold.functions.status import encode_status
+from estatefold.functions.status import encode_status, numeric_status_code
 from estatefold.functions.text import blank_to_unknown, strip_text
 from estatefold.schemas import FEED_TEXT_COLUMNS, LENGTH_LIMITS, LOT_SIZE_TYPE, UNKNOWN
 
@@ -143,11 +143,25 @@ def length_violations(feed: DataFrame) -> DataFrame:
     )
 
 
-def bridge_fields(feed: DataFrame, codes: dict[str, int] | None = None) -> DataFrame:
-    """row_ord, stripped address and MLS id, and the encoded status of each input row."""
-    return feed.select(
+def bridge_fields(
+    feed: DataFrame,
+    codes: dict[str, int] | DataFrame | None = None,
+    fields: tuple[str, ...] = ("address", "mls_id"),
+) -> DataFrame:
+    """row_ord, the given stripped text fields, and the encoded status of each input row.
+
+    ``codes`` is a small status->code dict (inlined as a literal map) or, for a
+    lookup table too large to inline, a (status, code) DataFrame that is joined.
+    """
+    texts = [strip_text(f).alias(f) for f in fields]
+    if not isinstance(codes, DataFrame):
+        return feed.select(
+            "row_ord", *texts, encode_status(strip_text("status"), codes).alias("status_code")
+        )
+    base = feed.select("row_ord", *texts, strip_text("status").alias("_status"))
+    lookup = codes.select(F.col("status").alias("_status"), F.col("code").cast("int").alias("_code"))
+    return base.join(lookup, "_status", "left").select(
         "row_ord",
-        strip_text("address").alias("address"),
-        strip_text("mls_id").alias("mls_id"),
-        encode_status(strip_text("status"), codes).alias("status_code"),
+        *fields,
+        F.coalesce(numeric_status_code("_status"), F.col("_code"), F.lit(0)).alias("status_code"),
     )

@@ -391,9 +391,9 @@ def price_histogram(wide: DataFrame, nbins: int = 20) -> DataFrame:
     if lo is None:
         return wide.sparkSession.createDataFrame([], HISTOGRAM_SCHEMA)
     width = histogram_width(lo, hi, nbins)
-    digits = max(1, len(width.as_tuple().digits) - width.as_tuple().exponent)
     scale = max(0, -width.as_tuple().exponent)
-    width_lit = F.lit(width).cast(T.DecimalType(min(38, digits + scale + 1), scale))
+    int_digits = max(1, width.adjusted() + 1)
+    width_lit = F.lit(format(width, "f")).cast(T.DecimalType(min(38, int_digits + scale), scale))
     index = F.floor(F.col("price") / width_lit).cast("long")
     counts = priced.groupBy("property_type", index.alias("_bin")).agg(F.count(F.lit(1)).alias("cnt"))
     def edge(i: Column) -> Column:
