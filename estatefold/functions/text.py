@@ -24,9 +24,15 @@ EXACT = "exact"
 
 
 def strip_text(col: Column | str) -> Column:
-    """NULL becomes '' and outer white space is removed; inner text is kept."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.trim(F.coalesce(c, F.lit("")), F.lit(WHITESPACE))
+    """NULL becomes '' and outer white space is removed; inner text is kept.
+
+    Most values have no outer white space, so the character-set trim only runs
+    when the first or last character is white space.
+    """
+    c = F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(""))
+    spaces = list(WHITESPACE)
+    at_edge = F.substring(c, 1, 1).isin(spaces) | F.substring(c, -1, 1).isin(spaces)
+    return F.when(at_edge, F.trim(c, F.lit(WHITESPACE))).otherwise(c)
 
 
 def blank_to_unknown(col: Column | str, unknown: str = "Unknown") -> Column:
@@ -61,11 +67,15 @@ def fold_key(col: Column | str) -> Column:
     """Case- and accent-insensitive comparison key ('José' and 'JOSE' agree).
 
     Any other difference, inner spaces included, keeps keys apart. The key is a
-    plain binary string, so grouping and joins on it stay hash based.
+    plain binary string, so grouping and joins on it stay hash based. Pure
+    ASCII text (byte length equal to character length) only needs lower().
     """
     c = F.col(col) if isinstance(col, str) else col
     src, dst = _accent_fold_table()
-    return F.translate(F.lower(c), src, dst)
+    lowered = F.lower(c)
+    return F.when(F.octet_length(c) == F.char_length(c), lowered).otherwise(
+        F.translate(lowered, src, dst)
+    )
 
 
 def text_key(col: Column | str, mode: str = CI_AI) -> Column:

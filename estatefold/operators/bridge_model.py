@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from estatefold.functions.text import CI_AI, text_key
 from estatefold.operators.cleaning import bridge_fields, within_limits
-from estatefold.operators.keys import assign_dense_ids, first_wins
+from estatefold.operators.keys import assign_dense_ids_many, first_wins
 from estatefold.schemas import BRIDGE_MODEL_TABLES
 
 
@@ -45,17 +45,16 @@ def bridge_records(
 
 def build_bridge_model(records: DataFrame) -> BridgeModel:
     """Build the three tables from ``bridge_records`` output."""
-    pair_first = first_wins(records, ["k_address", "k_mls"]).checkpoint(eager=True)
-    address = assign_dense_ids(
-        first_wins(pair_first.select("row_ord", "address", "k_address"), ["k_address"]),
+    pair_first = first_wins(records, ["k_address", "k_mls"])
+    numbered = assign_dense_ids_many(
+        {
+            "address": first_wins(pair_first.select("row_ord", "address", "k_address"), ["k_address"]),
+            "mls": first_wins(pair_first.select("row_ord", "mls_id", "k_mls"), ["k_mls"]),
+        },
         "row_ord",
-        "address_id",
-    )
-    mls = assign_dense_ids(
-        first_wins(pair_first.select("row_ord", "mls_id", "k_mls"), ["k_mls"]),
-        "row_ord",
-        "mls_key",
+        {"address": "address_id", "mls": "mls_key"},
     )
+    address, mls = numbered["address"], numbered["mls"]
     links = (
         pair_first.join(address.select("address_id", "k_address"), "k_address")
         .join(mls.select("mls_key", "k_mls"), "k_mls")

@@ -91,14 +91,33 @@ def _stripped(feed: DataFrame) -> dict[str, Column]:
     return {c: strip_text(c) for c in FEED_TEXT_COLUMNS}
 
 
+def stripped_records(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """row_ord, ``keep`` columns and the 16 text fields stripped, each computed once."""
+    return feed.select("row_ord", *keep, *[strip_text(c).alias(c) for c in FEED_TEXT_COLUMNS])
+
+
 def clean_listings(
     feed: DataFrame, area_source: str = "lot_size", keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """row_ord and the 15 typed listing fields the model loads, one row per input row."""
-    fields = typed_fields(_stripped(feed), area_source)
-    return feed.select(
-        "row_ord", *keep, *[fields[c].alias(c) for c in CLEAN_COLUMNS]
-    )
+    return typed_records(stripped_records(feed, keep), area_source, keep)
+
+
+def typed_records(
+    stripped: DataFrame, area_source: str = "lot_size", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Typed listing fields of ``stripped_records`` output."""
+    fields = typed_fields({c: F.col(c) for c in FEED_TEXT_COLUMNS}, area_source)
+    return stripped.select("row_ord", *keep, *[fields[c].alias(c) for c in CLEAN_COLUMNS])
+
+
+def stripped_within_limits(stripped: DataFrame) -> Column:
+    """TRUE when no stored text field of a stripped record exceeds its length limit."""
+    lengths = _limited_lengths({c: F.col(c) for c in FEED_TEXT_COLUMNS})
+    ok = F.lit(True)
+    for field, limit in LENGTH_LIMITS.items():
+        ok = ok & (lengths[field] <= F.lit(limit))
+    return ok
 
 
 def _limited_lengths(stripped: dict[str, Column]) -> dict[str, Column]:
@@ -109,11 +128,18 @@ def _limited_lengths(stripped: dict[str, Column]) -> dict[str, Column]:
 
 
 def within_limits(feed: DataFrame) -> Column:
-    """TRUE when no stored text field of the raw record exceeds its length limit."""
-    lengths = _limited_lengths(_stripped(feed))
+    """TRUE when no stored text field of the raw record exceeds its length limit.
+
+    Stripping only shortens text and a blank agent or status becomes the short
+    'Unknown', so a raw value within its limit is always valid; the stripped
+    length is computed only for the rare longer values.
+    """
+    stripped = _stripped(feed)
+    lengths = _limited_lengths(stripped)
     ok = F.lit(True)
     for field, limit in LENGTH_LIMITS.items():
-        ok = ok & (lengths[field] <= F.lit(limit))
+        raw_ok = F.char_length(F.coalesce(F.col(field), F.lit(""))) <= F.lit(limit)
+        ok = ok & (raw_ok | (lengths[field] <= F.lit(limit)))
     return ok
 
 

@@ -83,3 +83,71 @@ def assign_dense_ids(
         .withColumn(id_col, F.lit(start) + F.col("_offset") + F.col("_pos") + F.lit(1))
         .drop("_tag", "_part", "_pos", "_offset")
     )
+
+
+def assign_dense_ids_many(
+    tables: dict[str, DataFrame],
+    order: str,
+    id_cols: dict[str, str],
+    starts: dict[str, int] | None = None,
+    num_partitions: int | None = None,
+) -> dict[str, DataFrame]:
+    """``assign_dense_ids`` for several tables in one pass.
+
+    The tables are stacked (missing columns as NULL) with a table tag,
+    range-partitioned on (tag, order), tagged with partition and position and
+    checkpointed once. One small collect of per-(table, partition) counts
+    gives every table's offsets, so the fixed cost of sampling, checkpointing
+    and counting is paid once for all tables instead of once per table.
+    """
+    if not tables:
+        return {}
+    starts = starts or {}
+    names = list(tables)
+    first = names[0]
+    spark: SparkSession = tables[first].sparkSession
+    checkpoint_root(spark)
+    n = num_partitions or shuffle_partitions(spark)
+    stacked = tables[first].withColumn("_table", F.lit(first))
+    for name in names[1:]:
+        stacked = stacked.unionByName(
+            tables[name].withColumn("_table", F.lit(name)), allowMissingColumns=True
+        )
+    tagged = (
+        stacked.repartitionByRange(n, F.col("_table"), F.col(order))
+        .sortWithinPartitions("_table", order)
+        .withColumn("_tag", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright(F.col("_tag"), _PART_BITS))
+        .withColumn("_pos", F.col("_tag").bitwiseAND((1 << _PART_BITS) - 1))
+        .checkpoint(eager=True)
+    )
+    counts = (
+        tagged.groupBy("_table", "_part")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first_pos"))
+        .collect()
+    )
+    running = {name: int(starts.get(name, 0)) for name in names}
+    offsets = []
+    for row in sorted(counts, key=lambda r: (r["_table"], r["_part"])):
+        t = row["_table"]
+        offsets.append((t, int(row["_part"]), running[t] - int(row["_first_pos"])))
+        running[t] += int(row["_rows"])
+    offset_schema = T.StructType(
+        [
+            T.StructField("_table", T.StringType()),
+            T.StructField("_part", T.LongType()),
+            T.StructField("_offset", T.LongType()),
+        ]
+    )
+    # One row per (table, partition): bounded by len(tables) * n.
+    offset_df = spark.createDataFrame(offsets, offset_schema)
+    ided = tagged.join(F.broadcast(offset_df), ["_table", "_part"]).withColumn(
+        "_id", F.col("_offset") + F.col("_pos") + F.lit(1)
+    )
+    out = {}
+    for name in names:
+        cols = tables[name].columns
+        out[name] = ided.where(F.col("_table") == F.lit(name)).select(
+            *cols, F.col("_id").alias(id_cols[name])
+        )
+    return out

@@ -30,8 +30,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatefold.functions.text import CI_AI, text_key
-from estatefold.operators.cleaning import clean_listings, within_limits
-from estatefold.operators.keys import assign_dense_ids, first_wins, max_id
+from estatefold.operators.cleaning import (
+    stripped_records,
+    typed_records,
+    within_limits,
+)
+from estatefold.operators.keys import assign_dense_ids_many, first_wins, max_id
 from estatefold.schemas import LISTING_MODEL_TABLES, TABLE_SCHEMAS
 
 CITY_KEY = ["k_city", "k_state", "k_zipcode"]
@@ -76,7 +80,7 @@ def model_records(
     identical values, so first-wins picks the same values either way.
     """
     keep = tuple(c for c in ("batch_id",) if c in feed.columns)
-    clean = clean_listings(feed.where(within_limits(feed)), area_source, keep=keep)
+    clean = typed_records(stripped_records(feed.where(within_limits(feed)), keep), area_source, keep)
     return clean.select(
         "*",
         text_key("address", key_mode).alias("k_address"),
@@ -131,7 +135,7 @@ def build_listing_model(
     """
     stored = keyed_tables(existing, key_mode) if existing is not None else {}
 
-    listing_first = first_wins(records, LISTING_KEY).checkpoint(eager=True)
+    listing_first = first_wins(records, LISTING_KEY)
     property_first = first_wins(listing_first, PROPERTY_KEY)
     city_first = first_wins(
         property_first.select("row_ord", "city", "state", "zipcode", *CITY_KEY), CITY_KEY
@@ -142,52 +146,59 @@ def build_listing_model(
     def start(name: str, id_col: str) -> int:
         return max_id(getattr(existing, name), id_col) if existing is not None else 0
 
-    # City, agent and status: new keys numbered after the stored ones.
-    city_new = assign_dense_ids(
-        _new_keys(city_first, stored.get("city"), CITY_KEY), "row_ord", "city_id", start("city", "city_id")
+    listing_candidates = listing_first
+    if existing is not None:
+        stored_listing_keys = (
+            existing.listing.select("property_id", "agent_id")
+            .join(stored["property"], "property_id")
+            .join(stored["agent"].select("agent_id", *AGENT_KEY), "agent_id")
+            .select(*LISTING_KEY)
+        )
+        listing_candidates = listing_first.join(stored_listing_keys, LISTING_KEY, "left_anti")
+
+    # Every table's new keys numbered after its stored maximum, in one pass.
+    id_cols = {
+        "city": "city_id",
+        "agent": "agent_id",
+        "status": "status_id",
+        "property": "property_id",
+        "listing": "listing_id",
+    }
+    numbered = assign_dense_ids_many(
+        {
+            "city": _new_keys(city_first, stored.get("city"), CITY_KEY),
+            "agent": _new_keys(agent_first, stored.get("agent"), AGENT_KEY),
+            "status": _new_keys(status_first, stored.get("status"), STATUS_KEY),
+            "property": _new_keys(property_first, stored.get("property"), PROPERTY_KEY),
+            "listing": listing_candidates,
+        },
+        "row_ord",
+        id_cols,
+        {name: start(name, col) for name, col in id_cols.items()},
     )
+
+    city_new = numbered["city"]
     city_cols = ["city_id", "city", "state", "zipcode"]
     city_all = _union(stored.get("city"), city_new, [*city_cols, *CITY_KEY])
-
-    agent_new = assign_dense_ids(
-        _new_keys(agent_first, stored.get("agent"), AGENT_KEY),
-        "row_ord",
-        "agent_id",
-        start("agent", "agent_id"),
-    )
+    agent_new = numbered["agent"]
     agent_all = _union(stored.get("agent"), agent_new, ["agent_id", "listing_agent", *AGENT_KEY])
-
-    status_new = assign_dense_ids(
-        _new_keys(status_first, stored.get("status"), STATUS_KEY),
-        "row_ord",
-        "status_id",
-        start("status", "status_id"),
-    )
+    status_new = numbered["status"]
     status_all = _union(stored.get("status"), status_new, ["status_id", "status", *STATUS_KEY])
 
     # Property: first record's measures; city_id resolved on the first records only.
-    property_new = assign_dense_ids(
-        _new_keys(property_first, stored.get("property"), PROPERTY_KEY),
-        "row_ord",
-        "property_id",
-        start("property", "property_id"),
-    ).join(city_all.select("city_id", *CITY_KEY), CITY_KEY)
+    property_new = numbered["property"].join(city_all.select("city_id", *CITY_KEY), CITY_KEY)
     property_cols = [f.name for f in TABLE_SCHEMAS["property"].fields]
     property_keyed_all = _union(
         stored.get("property"), property_new, ["property_id", *PROPERTY_KEY]
     )
 
-    # Listing: resolve the first record of each (property, agent) to ids.
-    resolved = (
-        listing_first.join(property_keyed_all, PROPERTY_KEY)
+    # Listing: resolve the first record of each new (property, agent) to ids.
+    listing_new = (
+        numbered["listing"]
+        .join(property_keyed_all, PROPERTY_KEY)
         .join(agent_all.select("agent_id", *AGENT_KEY), AGENT_KEY)
         .join(status_all.select("status_id", *STATUS_KEY), STATUS_KEY)
     )
-    if existing is not None:
-        resolved = resolved.join(
-            existing.listing.select("property_id", "agent_id"), ["property_id", "agent_id"], "left_anti"
-        )
-    listing_new = assign_dense_ids(resolved, "row_ord", "listing_id", start("listing", "listing_id"))
     listing_new = listing_new.select(
         "listing_id",
         "property_id",

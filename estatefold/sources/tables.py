@@ -9,9 +9,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one large row group scans as a single task, which
+    would run all per-record work on one core. Such a scan is redistributed
+    round-robin over the default parallelism; a large table already scans as
+    many splits and is returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table ``<data_dir>/<name>.parquet``; filters and projections push down."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread_small_scan(spark.read.parquet(table_path(data_dir, name)))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
