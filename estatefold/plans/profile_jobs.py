@@ -49,3 +49,10 @@ def approx_distinct_agents_by_state(spark: SparkSession, data_dir: str) -> DataF
 def approx_heavy_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents with at least 1% of all feed records."""
     return A.heavy_agents(feed_build(spark, data_dir))
+
+
+def estimate_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated list price of every property from its features (80/20 split by id)."""
+    from estatefold.operators.pricing import estimate_prices
+
+    return estimate_prices(feed_build(spark, data_dir).model)
