@@ -14,7 +14,12 @@ from pyspark.sql import types as T
 from estatefold.operators.cleaning import distinct_records, normalize_text
 from estatefold.schemas import FEED_TEXT_COLUMNS
 from estatefold.session import fresh_dir
-from estatefold.sources.csv_feed import parse_csv_lines
+from estatefold.sources.csv_feed import (
+    header_positions,
+    missing_headers,
+    parse_csv_lines,
+    parsed_headers,
+)
 from estatefold.sources.positional_json import parse_positional_json, write_positional_json
 from estatefold.sources.tables import read_feed, read_table
 
@@ -70,3 +75,8 @@ def export_feed_json(
         records, ["row_ord"], out, FEED_TEXT_COLUMNS, subset_records=subset_records
     )
     return _export_rows(spark, full, subset)
+
+
+def csv_missing_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CSV export file, each expected header it lacks or spells differently."""
+    return missing_headers(header_positions(parsed_headers(read_table(spark, data_dir, "feed_csv_lines"))))

@@ -67,6 +67,12 @@ def conform_field(value) -> F.Column:
     return strip_text(blanked)
 
 
+def parsed_headers(lines: DataFrame) -> DataFrame:
+    """The header line of each file, split into fields."""
+    headers = lines.where(F.col("line_no") == 1)
+    return _parse(headers, _field_capacity(headers))
+
+
 def parse_csv_lines(lines: DataFrame, warn: bool = True) -> DataFrame:
     """Conformed 16-field records, one per non-blank data line, keyed by file and line."""
     capacity = _field_capacity(lines)
