@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatefold.functions.parse import parse_price
+from estatefold.functions.text import strip_text
 from estatefold.operators.listing_model import (
     AGENT_KEY,
     CITY_KEY,
@@ -24,7 +26,7 @@ def conflicting_duplicates(build: ModelBuild) -> DataFrame:
     """Properties whose records disagree on price, status or agent, with value counts."""
     per_key = build.records.groupBy(*PROPERTY_KEY).agg(
         F.count_distinct("row_ord").alias("records"),
-        F.count_distinct("price").alias("prices"),
+        F.count_distinct(parse_price(strip_text("raw_price"))).alias("prices"),
         F.count_distinct(*STATUS_KEY).alias("statuses"),
         F.count_distinct(*AGENT_KEY).alias("agents"),
     )

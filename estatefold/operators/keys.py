@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import StorageLevel
 
 from estatefold.session import checkpoint_root, shuffle_partitions
 
@@ -113,14 +114,23 @@ def assign_dense_ids_many(
         stacked = stacked.unionByName(
             tables[name].withColumn("_table", F.lit(name)), allowMissingColumns=True
         )
-    tagged = (
+    # The stacked first records feed both the range sampling and the shuffle,
+    # and the tagged rows feed both the eager count and the checkpoint write:
+    # keeping each for the duration of the checkpoint computes them once.
+    stacked = stacked.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = (
         stacked.repartitionByRange(n, F.col("_table"), F.col(order))
         .sortWithinPartitions("_table", order)
         .withColumn("_tag", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_tag"), _PART_BITS))
         .withColumn("_pos", F.col("_tag").bitwiseAND((1 << _PART_BITS) - 1))
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    try:
+        tagged = ranged.checkpoint(eager=True)
+    finally:
+        ranged.unpersist()
+        stacked.unpersist()
     counts = (
         tagged.groupBy("_table", "_part")
         .agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first_pos"))

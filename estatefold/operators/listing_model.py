@@ -30,11 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatefold.functions.text import CI_AI, text_key
-from estatefold.operators.cleaning import (
-    stripped_records,
-    typed_records,
-    within_limits,
-)
+from estatefold.functions.text import blank_to_unknown, strip_text
+from estatefold.operators.cleaning import typed_fields, within_limits
+from estatefold.schemas import UNKNOWN
 from estatefold.operators.keys import assign_dense_ids_many, first_wins, max_id
 from estatefold.schemas import LISTING_MODEL_TABLES, TABLE_SCHEMAS
 
@@ -70,18 +68,29 @@ class ModelBuild:
     key_mode: str = CI_AI
 
 
-def model_records(
-    feed: DataFrame, key_mode: str = CI_AI, area_source: str = "lot_size"
-) -> DataFrame:
-    """Cleaned, length-checked input records with their comparison keys.
+RAW_MEASURES = ["price", "bedrooms", "bathrooms", "area", "lot_size", "year_built", "days_on_market"]
+TEXT_FIELDS = ["address", "city", "state", "zipcode", "property_type", "listing_url"]
+
+
+def model_records(feed: DataFrame, key_mode: str = CI_AI) -> DataFrame:
+    """Length-checked input records: stripped text, raw measures and comparison keys.
 
     Records over a length limit are left out (they are quarantined by the
     load). Exact re-deliveries are kept: they tie on ``row_ord`` with
-    identical values, so first-wins picks the same values either way.
+    identical values, so first-wins picks the same values either way. The
+    measures stay raw text (``raw_price``, ...) and are parsed only for the
+    first records that become properties (see ``property_measures``).
     """
-    keep = tuple(c for c in ("batch_id",) if c in feed.columns)
-    clean = typed_records(stripped_records(feed.where(within_limits(feed)), keep), area_source, keep)
-    return clean.select(
+    keep = [c for c in ("batch_id",) if c in feed.columns]
+    stripped = feed.where(within_limits(feed)).select(
+        "row_ord",
+        *keep,
+        *[strip_text(c).alias(c) for c in TEXT_FIELDS],
+        blank_to_unknown(strip_text("listing_agent"), UNKNOWN).alias("listing_agent"),
+        blank_to_unknown(strip_text("status"), UNKNOWN).alias("status"),
+        *[F.col(m).alias(f"raw_{m}") for m in RAW_MEASURES],
+    )
+    return stripped.select(
         "*",
         text_key("address", key_mode).alias("k_address"),
         text_key("city", key_mode).alias("k_city"),
@@ -92,6 +101,15 @@ def model_records(
     )
 
 
+def property_measures(area_source: str = "lot_size") -> list:
+    """Typed property columns parsed from the raw measures of a record."""
+    stripped = {m: strip_text(f"raw_{m}") for m in RAW_MEASURES}
+    fields = typed_fields({**stripped, **{c: F.col(c) for c in TEXT_FIELDS},
+                           "listing_agent": F.col("listing_agent"), "status": F.col("status")}, area_source)
+    return [fields[c].alias(c) for c in ("price", "bedrooms", "bathrooms", "area_sqft", "lot_size",
+                                         "year_built", "days_on_market")]
+
+
 def keyed_tables(model: ListingModel, key_mode: str = CI_AI) -> dict[str, DataFrame]:
     """Stored tables with their natural keys recomputed from the stored spellings."""
     city = model.city.select(
@@ -127,6 +145,7 @@ def build_listing_model(
     records: DataFrame,
     existing: ListingModel | None = None,
     key_mode: str = CI_AI,
+    area_source: str = "lot_size",
 ) -> ModelBuild:
     """Build (or extend) the five listing-model tables from ``model_records`` output.
 
@@ -186,7 +205,9 @@ def build_listing_model(
     status_all = _union(stored.get("status"), status_new, ["status_id", "status", *STATUS_KEY])
 
     # Property: first record's measures; city_id resolved on the first records only.
-    property_new = numbered["property"].join(city_all.select("city_id", *CITY_KEY), CITY_KEY)
+    property_new = numbered["property"].join(city_all.select("city_id", *CITY_KEY), CITY_KEY).select(
+        "*", *property_measures(area_source)
+    )
     property_cols = [f.name for f in TABLE_SCHEMAS["property"].fields]
     property_keyed_all = _union(
         stored.get("property"), property_new, ["property_id", *PROPERTY_KEY]
@@ -244,4 +265,4 @@ def listing_model_from_feed(
     feed: DataFrame, key_mode: str = CI_AI, area_source: str = "lot_size"
 ) -> ModelBuild:
     """Build the whole listing model from a raw feed DataFrame."""
-    return build_listing_model(model_records(feed, key_mode, area_source), key_mode=key_mode)
+    return build_listing_model(model_records(feed, key_mode), key_mode=key_mode, area_source=area_source)
