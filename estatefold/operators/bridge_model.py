@@ -45,7 +45,11 @@ def bridge_records(
 
 def build_bridge_model(records: DataFrame) -> BridgeModel:
     """Build the three tables from ``bridge_records`` output."""
-    pair_first = first_wins(records, ["k_address", "k_mls"])
+    # Address and MLS firsts both derive from the pair firsts, and the links
+    # are built from them: keep them instead of shuffling the records again.
+    pair_first = first_wins(records, ["k_address", "k_mls"]).select(
+        "row_ord", "address", "mls_id", "status_code", "k_address", "k_mls"
+    ).checkpoint(eager=True)
     numbered = assign_dense_ids_many(
         {
             "address": first_wins(pair_first.select("row_ord", "address", "k_address"), ["k_address"]),

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,6 +142,31 @@ def _empty_like(spark, name: str) -> DataFrame:
     return spark.createDataFrame([], TABLE_SCHEMAS[name])
 
 
+ID_COLUMNS = {
+    "city": "city_id",
+    "agent": "agent_id",
+    "status": "status_id",
+    "property": "property_id",
+    "listing": "listing_id",
+}
+
+
+def _number_new_keys(
+    firsts: dict[str, DataFrame], batch: list[str], starts: dict[str, int]
+) -> dict[str, DataFrame]:
+    """Every table's new keys numbered after its stored maximum, in one pass.
+
+    Each table keeps only the columns its rows need, since the stacked
+    numbering input is checkpointed and later read in full.
+    """
+    slim = dict(firsts)
+    slim["property"] = firsts["property"].select(
+        "row_ord", *batch, "address", "property_type", *PROPERTY_KEY, *[f"raw_{m}" for m in RAW_MEASURES]
+    )
+    slim["listing"] = firsts["listing"].select("row_ord", *batch, "listing_url", *LISTING_KEY, *STATUS_KEY)
+    return assign_dense_ids_many(slim, "row_ord", ID_COLUMNS, starts)
+
+
 def build_listing_model(
     records: DataFrame,
     existing: ListingModel | None = None,
@@ -154,7 +180,9 @@ def build_listing_model(
     """
     stored = keyed_tables(existing, key_mode) if existing is not None else {}
 
-    listing_first = first_wins(records, LISTING_KEY)
+    # Four first-record tables derive from the listing firsts; keeping them
+    # for the numbering pass shuffles the input records only once.
+    listing_first = first_wins(records, LISTING_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     property_first = first_wins(listing_first, PROPERTY_KEY)
     city_first = first_wins(
         property_first.select("row_ord", "city", "state", "zipcode", *CITY_KEY), CITY_KEY
@@ -175,26 +203,20 @@ def build_listing_model(
         )
         listing_candidates = listing_first.join(stored_listing_keys, LISTING_KEY, "left_anti")
 
-    # Every table's new keys numbered after its stored maximum, in one pass.
-    id_cols = {
-        "city": "city_id",
-        "agent": "agent_id",
-        "status": "status_id",
-        "property": "property_id",
-        "listing": "listing_id",
-    }
-    numbered = assign_dense_ids_many(
-        {
-            "city": _new_keys(city_first, stored.get("city"), CITY_KEY),
-            "agent": _new_keys(agent_first, stored.get("agent"), AGENT_KEY),
-            "status": _new_keys(status_first, stored.get("status"), STATUS_KEY),
-            "property": _new_keys(property_first, stored.get("property"), PROPERTY_KEY),
-            "listing": listing_candidates,
-        },
-        "row_ord",
-        id_cols,
-        {name: start(name, col) for name, col in id_cols.items()},
-    )
+    try:
+        numbered = _number_new_keys(
+            {
+                "city": _new_keys(city_first, stored.get("city"), CITY_KEY),
+                "agent": _new_keys(agent_first, stored.get("agent"), AGENT_KEY),
+                "status": _new_keys(status_first, stored.get("status"), STATUS_KEY),
+                "property": _new_keys(property_first, stored.get("property"), PROPERTY_KEY),
+                "listing": listing_candidates,
+            },
+            [c for c in ("batch_id",) if c in records.columns],
+            {name: start(name, col) for name, col in ID_COLUMNS.items()},
+        )
+    finally:
+        listing_first.unpersist()
 
     city_new = numbered["city"]
     city_cols = ["city_id", "city", "state", "zipcode"]
