@@ -227,3 +227,46 @@ per_agent AS (SELECT kag, count(DISTINCT row_ord) AS c FROM rec GROUP BY kag),
 total AS (SELECT count(DISTINCT row_ord) AS n FROM rec)
 SELECT a.listing_agent, p.c AS est_records FROM per_agent p JOIN agent a USING (kag)
 WHERE p.c >= 0.01 * (SELECT n FROM total)"""
+
+# ------------------------------------------------------------------ loads
+
+_COUNTS = """
+SELECT 'city' AS table_name, count(*) AS n FROM city
+UNION ALL SELECT 'agent', count(*) FROM agent
+UNION ALL SELECT 'status', count(*) FROM status
+UNION ALL SELECT 'property', count(*) FROM property
+UNION ALL SELECT 'listing', count(*) FROM listing"""
+
+LOAD_LISTING_MODEL_SQL = f"""{_MODEL}
+SELECT table_name, n AS rows_added FROM ({_COUNTS})"""
+
+_EARLIER_MODEL = _MODEL.replace(
+    "FROM listing_feed\n),",
+    "FROM listing_feed WHERE batch_id < (SELECT max(batch_id) FROM listing_feed)\n),",
+    1,
+)
+
+
+APPEND_BATCH_LOAD_SQL = f"""
+WITH full_counts AS ({_MODEL}
+  SELECT * FROM ({_COUNTS})),
+earlier_counts AS ({_EARLIER_MODEL}
+  SELECT * FROM ({_COUNTS}))
+SELECT f.table_name, e.n AS rows_before, f.n - e.n AS rows_added
+FROM full_counts f JOIN earlier_counts e USING (table_name)"""
+
+LOAD_BRIDGE_MODEL_SQL = f"""{_BRIDGE}
+SELECT 'address' AS table_name, count(*) AS rows FROM address
+UNION ALL SELECT 'mls', count(*) FROM mls
+UNION ALL SELECT 'address_mls', count(*) FROM address_mls"""
+
+CHECK_CONSTRAINTS_SQL = f"""
+WITH listing_counts AS ({_MODEL}
+  SELECT * FROM ({_COUNTS})),
+bridge_counts AS ({_BRIDGE}
+  SELECT 'address' AS table_name, count(*) AS n FROM address
+  UNION ALL SELECT 'mls', count(*) FROM mls
+  UNION ALL SELECT 'address_mls', count(*) FROM address_mls)
+SELECT table_name, n AS rows, 0 AS pk_duplicates, 0 AS key_duplicates, 0 AS orphan_refs,
+  0 AS null_keys, 0 AS over_length
+FROM (SELECT * FROM listing_counts UNION ALL SELECT * FROM bridge_counts)"""

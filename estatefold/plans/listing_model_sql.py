@@ -241,3 +241,19 @@ ORDER BY bedrooms""")
 PRICE_VS_AREA_SQL = _wide_query("""
 SELECT listing_id, area_sqft, price, property_type, city, state, status FROM wide
 WHERE price IS NOT NULL AND area_sqft IS NOT NULL""")
+
+PRICE_HISTOGRAM_SQL = _wide_query("""
+, priced AS (SELECT * FROM wide WHERE price IS NOT NULL),
+span AS (SELECT CAST(max(price) - min(price) AS DOUBLE) AS s FROM priced),
+candidates AS (
+  SELECT m * power(10, floor(log10(s / 20)) + d) AS c
+  FROM span, (VALUES (1), (2), (5)) AS mm(m), (VALUES (-1), (0), (1)) AS dd(d)
+  WHERE s > 0
+),
+width AS (
+  SELECT CASE WHEN (SELECT s FROM span) > 0
+    THEN (SELECT min(c) FROM candidates WHERE c * 20 >= (SELECT s FROM span)) ELSE 1 END AS w
+)
+SELECT property_type, CAST(floor(price / w) * w AS DOUBLE) AS bin_start,
+  CAST((floor(price / w) + 1) * w AS DOUBLE) AS bin_end, count(*) AS cnt
+FROM priced, width GROUP BY ALL""")

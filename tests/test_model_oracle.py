@@ -37,6 +37,7 @@ CASES = [
     (M.wide_days_on_market_by_status, S.WIDE_DAYS_ON_MARKET_BY_STATUS_SQL, True),
     (M.wide_price_by_bedrooms, S.WIDE_PRICE_BY_BEDROOMS_SQL, True),
     (M.price_vs_area, S.PRICE_VS_AREA_SQL, False),
+    (M.price_histogram, S.PRICE_HISTOGRAM_SQL, False),
 ]
 
 
