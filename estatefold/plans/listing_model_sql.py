@@ -257,3 +257,5 @@ width AS (
 SELECT property_type, CAST(floor(price / w) * w AS DOUBLE) AS bin_start,
   CAST((floor(price / w) + 1) * w AS DOUBLE) AS bin_end, count(*) AS cnt
 FROM priced, width GROUP BY ALL""")
+
+PREVIEW_WIDE_ROWS_SQL = _wide_query("SELECT * FROM wide ORDER BY listing_id LIMIT 5")

@@ -168,6 +168,11 @@ def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.price_histogram(wide_view(spark, data_dir))
 
 
+def preview_wide_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first n wide-view rows in listing order, as a quick look at the dashboard data."""
+    return wide_view(spark, data_dir).orderBy("listing_id").limit(n)
+
+
 def price_vs_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price against stored area, one point per listing."""
     return R.price_vs_area(wide_view(spark, data_dir))
