@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,9 +48,13 @@ def build_bridge_model(records: DataFrame) -> BridgeModel:
     """Build the three tables from ``bridge_records`` output."""
     # Address and MLS firsts both derive from the pair firsts, and the links
     # are built from them: keep them instead of shuffling the records again.
-    pair_first = first_wins(records, ["k_address", "k_mls"]).select(
+    pairs = first_wins(records, ["k_address", "k_mls"]).select(
         "row_ord", "address", "mls_id", "status_code", "k_address", "k_mls"
-    ).checkpoint(eager=True)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pair_first = pairs.checkpoint(eager=True)
+    finally:
+        pairs.unpersist()
     numbered = assign_dense_ids_many(
         {
             "address": first_wins(pair_first.select("row_ord", "address", "k_address"), ["k_address"]),

@@ -31,26 +31,37 @@ _PARSERS = {
 def feed_quality_profile(feed: DataFrame) -> DataFrame:
     """One row per raw text column: records, nulls, blanks, unparsable.
 
-    Re-delivered copies are removed first; then a single aggregation computes
-    all 64 counters in one pass and ``stack`` turns them into 16 rows.
+    Each record is first reduced to one-byte flags per check (a narrow projection);
+    only those compact rows are shuffled to drop re-delivered copies, and one
+    aggregation sums every counter before ``stack`` turns them into 16 rows.
     """
-    records = distinct_records(feed.select("row_ord", *FEED_TEXT_COLUMNS))
-    aggs: list[Column] = [F.count(F.lit(1)).alias("records")]
+    flags: list[Column] = []
+    names: list[str] = []
     for c in FEED_TEXT_COLUMNS:
         raw = F.col(c)
         stripped = strip_text(c)
-        aggs.append(F.count_if(raw.isNull()).alias(f"{c}__nulls"))
-        aggs.append(F.count_if(raw.isNotNull() & (stripped == F.lit(""))).alias(f"{c}__blanks"))
+        checks = {
+            "nulls": raw.isNull(),
+            "blanks": raw.isNotNull() & (stripped == F.lit("")),
+        }
         if c in _PARSERS:
-            bad = (stripped != F.lit("")) & _PARSERS[c](stripped).isNull()
-            aggs.append(F.count_if(bad).alias(f"{c}__unparsable"))
-        else:
-            aggs.append(F.lit(None).cast("long").alias(f"{c}__unparsable"))
-    wide = records.agg(*aggs)
+            checks["unparsable"] = (stripped != F.lit("")) & _PARSERS[c](stripped).isNull()
+        for kind, cond in checks.items():
+            name = f"{c}__{kind}"
+            flags.append(cond.cast("tinyint").alias(name))
+            names.append(name)
+    per_record = distinct_records(feed.select("row_ord", *flags))
+    sums = [F.count(F.lit(1)).alias("records")] + [
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names
+    ]
+    totals = per_record.agg(*sums)
+    for c in FEED_TEXT_COLUMNS:
+        if c not in _PARSERS:
+            totals = totals.withColumn(f"{c}__unparsable", F.lit(None).cast("long"))
     stack_args = ", ".join(
         f"'{c}', `{c}__nulls`, `{c}__blanks`, `{c}__unparsable`" for c in FEED_TEXT_COLUMNS
     )
-    return wide.selectExpr(
+    return totals.selectExpr(
         "records",
         f"stack({len(FEED_TEXT_COLUMNS)}, {stack_args}) AS (column_name, nulls, blanks, unparsable)",
     ).select(
