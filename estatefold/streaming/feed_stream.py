@@ -23,6 +23,7 @@ from estatefold.functions.text import CI_AI
 from estatefold.operators.feed_profile import batch_day
 from estatefold.operators.loads import load_listing_model, stored_listing_model
 from estatefold.operators.reports import listings_by_status
+from estatefold.schemas import LISTING_MODEL_TABLES
 from estatefold.sources.store import ModelStore
 
 
@@ -62,13 +63,20 @@ def start_model_stream(
     checkpoint_dir: str,
     key_mode: str = CI_AI,
     available_now: bool = True,
+    compact_every: int = 50,
 ) -> StreamingQuery:
-    """Append each micro-batch's new keys to the five listing tables of a store."""
+    """Append each micro-batch's new keys to the five listing tables of a store.
+
+    Every ``compact_every`` micro-batches the store is compacted, so a long
+    running stream keeps reading one folder per table plus the recent loads.
+    """
     spark = stream.sparkSession
 
     def load(batch: DataFrame, epoch_id: int) -> None:
         store = ModelStore(spark, store_root)
         load_listing_model(store, batch, key_mode=key_mode, tag=f"epoch-{epoch_id}")
+        if compact_every and epoch_id % compact_every == compact_every - 1:
+            store.compact(list(LISTING_MODEL_TABLES))
 
     return _writer(stream, checkpoint_dir, available_now).foreachBatch(load).start()
 

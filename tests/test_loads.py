@@ -122,3 +122,18 @@ def test_bridge_refresh_replaces_and_registers(spark, sf_small):
     store = ModelStore(spark, root, mode="replace")
     assert store.table("address").count() == first["address"]
     assert spark.table("estatefold.address_mls").count() == first["address_mls"]
+
+
+def test_compaction_keeps_tables_and_later_loads(spark, sf_small):
+    feed = read_feed(spark, sf_small)
+    store = _store(spark)
+    for lo, hi in [(0, 100), (100, 200), (200, 300)]:
+        L.load_listing_model(store, feed.where((F.col("batch_id") > lo) & (F.col("batch_id") <= hi)))
+    before = {n: _rows(store.table(n)) for n in LISTING_MODEL_TABLES}
+    store.compact(list(LISTING_MODEL_TABLES))
+    assert {n: _rows(store.table(n)) for n in LISTING_MODEL_TABLES} == before
+    assert len(store.live_commits()) == 1
+    L.load_listing_model(store, feed.where("batch_id > 300"))
+    full = listing_model_from_feed(feed).model
+    for name in LISTING_MODEL_TABLES:
+        assert _rows(store.table(name)) == _rows(getattr(full, name)), name
