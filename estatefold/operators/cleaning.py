@@ -111,15 +111,6 @@ def typed_records(
     return stripped.select("row_ord", *keep, *[fields[c].alias(c) for c in CLEAN_COLUMNS])
 
 
-def stripped_within_limits(stripped: DataFrame) -> Column:
-    """TRUE when no stored text field of a stripped record exceeds its length limit."""
-    lengths = _limited_lengths({c: F.col(c) for c in FEED_TEXT_COLUMNS})
-    ok = F.lit(True)
-    for field, limit in LENGTH_LIMITS.items():
-        ok = ok & (lengths[field] <= F.lit(limit))
-    return ok
-
-
 def _limited_lengths(stripped: dict[str, Column]) -> dict[str, Column]:
     checked = dict(stripped)
     checked["listing_agent"] = blank_to_unknown(stripped["listing_agent"], UNKNOWN)

@@ -138,10 +138,6 @@ def _union(stored: DataFrame | None, new: DataFrame, cols: list[str]) -> DataFra
     return new if stored is None else stored.select(*cols).unionByName(new)
 
 
-def _empty_like(spark, name: str) -> DataFrame:
-    return spark.createDataFrame([], TABLE_SCHEMAS[name])
-
-
 ID_COLUMNS = {
     "city": "city_id",
     "agent": "agent_id",

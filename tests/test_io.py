@@ -11,7 +11,11 @@ import tempfile
 from estatefold.plans import io_jobs
 from estatefold.schemas import CSV_HEADERS, FEED_TEXT_COLUMNS, NA_WORDS
 from estatefold.sources.csv_feed import parse_csv_lines, read_csv_files
-from estatefold.sources.positional_json import parse_positional_json, write_positional_json
+from estatefold.sources.positional_json import (
+    parse_positional_json,
+    read_positional_json_files,
+    write_positional_json,
+)
 from estatefold.sources.tables import read_table
 
 WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
@@ -147,3 +151,17 @@ def test_export_small_shards_and_empty_input(spark):
     for part in ("full/shard=*", "subset"):
         files = glob.glob(f"{out}/e/{part}/*.txt")
         assert [json.loads(open(p).read()) for p in files] == [[]]
+
+
+def test_positional_json_files_read_like_the_table(spark, odd_dir):
+    docs = read_table(spark, odd_dir, "feed_json_docs")
+    folder = tempfile.mkdtemp(prefix="estatefold-jsonfiles-")
+    for r in docs.collect():
+        with open(os.path.join(folder, r["file_name"]), "w", encoding="utf-8") as fh:
+            fh.write(r["body"])
+    from_files = read_positional_json_files(spark, folder)
+    assert sorted(tuple(r) for r in from_files.collect()) == sorted(tuple(r) for r in docs.collect())
+    records, quarantine = parse_positional_json(from_files)
+    expected, expected_bad = parse_positional_json(docs)
+    assert sorted(tuple(r) for r in records.collect()) == sorted(tuple(r) for r in expected.collect())
+    assert quarantine.count() == expected_bad.count()
