@@ -76,3 +76,14 @@ def near_duplicate_documents(docs: DataFrame, percent: int = PERCENT) -> DataFra
     work.drop(items)
     linked = profiles.select("doc_id", *same).join(labels, same, "left")
     return linked.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def first_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The document with the smallest doc_id of each group, with all columns of ``docs``.
+
+    Documents without words or without doc_id are similar to none and stay.
+    """
+    found = near_duplicate_documents(docs, percent)
+    later = found.where("doc_id <> component_id").select(F.col("doc_id").alias("later")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("of_doc"))
+    return rows.join(later, F.col("of_doc") == F.col("later"), "left_anti").select("row.*")

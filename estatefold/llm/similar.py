@@ -152,6 +152,7 @@ def _loose_edges(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 
 def _exact_edges(percent: int, sets_of: Callable[[pa.Array], list[np.ndarray]]) -> Callable[[pa.Table], pa.Table]:
     def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.select(["id", "text"]).group_by(["id", "text"]).aggregate([])  # several tasks may have read a text
         sets = sets_of(rows.column("text"))
         sizes = [len(s) for s in sets]
         width = bitmap_width(max(sizes))

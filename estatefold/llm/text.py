@@ -33,6 +33,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    """Text bytes with A-Z as a-z."""
+    return _LOWER[data]
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text starts, with the end last; NULL is empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -86,7 +91,7 @@ def words(texts: pa.Array, lower: bool = False) -> Words:
     """Find the words of every text; ``lower`` turns A-Z into a-z first."""
     data, offsets = utf8(texts)
     if lower:
-        data = _LOWER[data]
+        data = lowered(data)
     inside = np.zeros(len(data) + 1, bool)
     np.logical_not(_IS_SPACE[data], out=inside[:-1])
     begins, ends = inside[:-1].copy(), inside[:-1].copy()
