@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatefold.llm.similar import bitmap, bitmap_width, similar_groups
-from estatefold.llm.text import lowered, mix, slices, utf8
+from estatefold.llm.text import distinct, lowered, mix, slices, utf8
 from estatefold.llm.workspace import Workspace
 
 PERCENT = 75
@@ -55,7 +55,7 @@ def _shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[n
     line = np.repeat(np.arange(len(starts)), counts)
     at = np.arange(upto[-1]) + (starts - upto[:-1])[line]
     h = mix(eight[at] * _FACTORS[0] + eight[at + SHINGLE - 8] * _FACTORS[1]) >> np.uint64(64 - _HASH_BITS)
-    found = np.unique((line.astype(np.uint64) << np.uint64(_HASH_BITS)) | h)
+    found = distinct((line.astype(np.uint64) << np.uint64(_HASH_BITS)) | h)
     first = np.searchsorted(found, np.arange(len(starts) + 1, dtype=np.uint64) << np.uint64(_HASH_BITS))
     return found & np.uint64((1 << _HASH_BITS) - 1), first
 
@@ -99,7 +99,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 fresh.append(line not in met)
                 met.add(line)
             bits = [
-                bitmap(h[a:b], bitmap_width(b - a)) if new else None
+                bitmap(h[a:b], bitmap_width(b - a) // 4) if new else None
                 for a, b, new in zip(first[:-1].tolist(), first[1:].tolist(), fresh, strict=True)
             ]
             yield pa.RecordBatch.from_arrays(
@@ -136,8 +136,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     work = Workspace(docs.sparkSession, "line-dedup")
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     lines = work.write(texts.mapInArrow(_describe, "doc_id long, line int, id long, size long, keys array<long>, bits binary"), "lines")
-    items = lines.where("keys is not null").select("id", "size", F.array_distinct("keys").alias("keys"), "bits").dropDuplicates(["id"])
-    items = work.write(items, "items")
+    items = lines.where("keys is not null").select("id", "size", "keys", "bits")
     groups = similar_groups(items, texts.mapInArrow(_line_texts, "id long, text string"), line_sets, percent, work)
     firsts = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("copies"))
     firsts = firsts.join(groups.withColumnRenamed("node", "id"), "id", "left").where("copies > 1 or component is not null")
@@ -146,7 +145,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     known = firsts.join(kept, "component").select("id", "kept")
     gone = lines.select("id", "doc_id", "line").join(known, "id").where(F.struct("doc_id", "line") != F.col("kept"))
     gone = work.write(gone.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines")), "repeated")
-    work.drop(lines, items, groups, firsts)
+    work.drop(lines, groups, firsts)
     return gone
 
 

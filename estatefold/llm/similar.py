@@ -178,13 +178,13 @@ def similar_groups(
     """Label items that chains of similar items connect.
 
     ``items`` has id long, size long (of the set), keys array<long> without repeats and
-    bits binary (see ``bitmap``); ``texts`` has id and text, from which ``sets_of`` makes the
+    bits binary (see ``bitmap``), and may repeat an item; ``texts`` has id and text, from which ``sets_of`` makes the
     sorted sets again. Items without keys are similar to none. Returns (node, component), the
     smallest id of each group, for the items that are similar to at least one other.
     """
     posts = items.select("id", F.explode("keys").alias("key"))
     shared = posts.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    of_item = posts.join(shared, "key").groupBy("id").agg(F.collect_list(F.struct("key", "holders")).alias("shared"))
+    of_item = posts.join(shared, "key").groupBy("id").agg(F.collect_set(F.struct("key", "holders")).alias("shared"))
     common = F.size(F.filter("shared", lambda k: k["holders"] > COMMON_KEY))
     useful = F.when(2 * common >= F.size("keys"), F.col("shared")).otherwise(
         F.filter("shared", lambda k: k["holders"] <= COMMON_KEY)
@@ -202,8 +202,8 @@ def similar_groups(
     )
     loose = components(tiles.mapInArrow(_loose_edges(percent), "u long, v long"), work)
 
-    sized = loose.join(items.select(F.col("id").alias("node"), "size"), "node")
-    blocks = sized.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_ELEMENTS).cast("int").alias("blocks"))
+    sizes = items.select(F.col("id").alias("node"), "size")
+    blocks = loose.join(sizes, "node").groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_ELEMENTS).cast("int").alias("blocks"))
     members = (
         loose.join(blocks, "component").withColumnRenamed("node", "id").join(texts, "id")
         .withColumn("pair", F.explode(_block_pairs(F.col("blocks"))))

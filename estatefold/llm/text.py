@@ -33,6 +33,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The values of an array, sorted and without repeats."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])] if len(x) else x
+
+
 def lowered(data: np.ndarray) -> np.ndarray:
     """Text bytes with A-Z as a-z."""
     return _LOWER[data]
@@ -125,4 +131,4 @@ def shingle_sets(texts: pa.Array, width: int = 5, lower: bool = True) -> list[np
         runs[first[longer]] += h[first[longer] + i] * factors[i]
     runs = mix(runs)
     ends = first[:-1] + np.where(counts > 0, np.maximum(counts - width + 1, 1), 0)
-    return [np.unique(runs[a:b]) for a, b in zip(first[:-1].tolist(), ends.tolist(), strict=True)]
+    return [distinct(runs[a:b]) for a, b in zip(first[:-1].tolist(), ends.tolist(), strict=True)]
