@@ -183,7 +183,8 @@ def similar_groups(
     smallest id of each group, for the items that are similar to at least one other.
     """
     posts = items.select("id", F.explode("keys").alias("key"))
-    shared = posts.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    holders = posts.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("id").alias("least"), F.max("id").alias("most"))
+    shared = holders.where("least < most").select("key", "holders")
     of_item = posts.join(shared, "key").groupBy("id").agg(F.collect_set(F.struct("key", "holders")).alias("shared"))
     common = F.size(F.filter("shared", lambda k: k["holders"] > COMMON_KEY))
     useful = F.when(2 * common >= F.size("keys"), F.col("shared")).otherwise(
