@@ -23,7 +23,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.folder = fresh_dir(spark, job)
-        self._paths: dict[int, str] = {}
+        self._paths: list[tuple[DataFrame, str]] = []
         self._written = 0
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
@@ -32,11 +32,13 @@ class Workspace:
         path = f"{self.folder}/{self._written:03d}-{name}"
         df.write.parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
-        self._paths[id(table)] = path
+        self._paths.append((table, path))
         return table
 
     def drop(self, *tables: DataFrame) -> None:
-        """Delete tables that ``write`` of this object returned."""
-        for table in tables:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(id(table)))
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        """Delete tables that ``write`` of this object returned; others are left alone."""
+        for written, folder in self._paths:
+            if any(written is table for table in tables):
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._paths = [(t, f) for t, f in self._paths if all(t is not table for table in tables)]
