@@ -134,6 +134,13 @@ def within_limits(feed: DataFrame) -> Column:
     return ok
 
 
+def over_length_fields() -> Column:
+    """The names of a raw record's fields over their length limits, in feed order, joined by commas."""
+    lengths = _limited_lengths({c: strip_text(c) for c in FEED_TEXT_COLUMNS})
+    over = [F.when(lengths[f] > F.lit(LENGTH_LIMITS[f]), F.lit(f)) for f in FEED_TEXT_COLUMNS if f in LENGTH_LIMITS]
+    return F.concat_ws(",", *over)
+
+
 def length_violations(feed: DataFrame) -> DataFrame:
     """One row per distinct record and field over its length limit.
 

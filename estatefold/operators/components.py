@@ -74,7 +74,7 @@ def address_mls_components(address: DataFrame, address_mls: DataFrame) -> DataFr
     edges = address_mls.select(
         F.col("address_id").alias("u"), (F.col("mls_key") + shift).alias("v")
     )
-    labels = min_label_components(edges).where(F.col("node") < shift)
+    labels = min_label_components(edges).where(F.col("node") <= shift)
     per_address = address.select("address_id").join(
         labels.select(F.col("node").alias("address_id"), "label"), "address_id", "left"
     ).select("address_id", F.coalesce("label", "address_id").alias("component_id"))

@@ -168,9 +168,14 @@ def build_listing_model(
     existing: ListingModel | None = None,
     key_mode: str = CI_AI,
     area_source: str = "lot_size",
+    dense_ids: bool = True,
 ) -> ModelBuild:
     """Build (or extend) the five listing-model tables from ``model_records`` output.
 
+    Without ``dense_ids`` each row's id is the ``row_ord`` of its first record, which
+    rises in the same order. The tables are then one lazy plan that nothing is written
+    for, and a report reads only the columns and tables it needs.
+
     With ``existing`` the stored rows are kept unchanged and only keys not yet
     stored are added, numbered after the stored maximum id of each table.
     """
@@ -178,7 +183,9 @@ def build_listing_model(
 
     # Four first-record tables derive from the listing firsts; keeping them
     # for the numbering pass shuffles the input records only once.
-    listing_first = first_wins(records, LISTING_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    listing_first = first_wins(records, LISTING_KEY)
+    if dense_ids:
+        listing_first = listing_first.persist(StorageLevel.MEMORY_AND_DISK)
     property_first = first_wins(listing_first, PROPERTY_KEY)
     city_first = first_wins(
         property_first.select("row_ord", "city", "state", "zipcode", *CITY_KEY), CITY_KEY
@@ -199,20 +206,26 @@ def build_listing_model(
         )
         listing_candidates = listing_first.join(stored_listing_keys, LISTING_KEY, "left_anti")
 
-    try:
-        numbered = _number_new_keys(
-            {
-                "city": _new_keys(city_first, stored.get("city"), CITY_KEY),
-                "agent": _new_keys(agent_first, stored.get("agent"), AGENT_KEY),
-                "status": _new_keys(status_first, stored.get("status"), STATUS_KEY),
-                "property": _new_keys(property_first, stored.get("property"), PROPERTY_KEY),
-                "listing": listing_candidates,
-            },
-            [c for c in ("batch_id",) if c in records.columns],
-            {name: start(name, col) for name, col in ID_COLUMNS.items()},
-        )
-    finally:
-        listing_first.unpersist()
+    new = {
+        "city": _new_keys(city_first, stored.get("city"), CITY_KEY),
+        "agent": _new_keys(agent_first, stored.get("agent"), AGENT_KEY),
+        "status": _new_keys(status_first, stored.get("status"), STATUS_KEY),
+        "property": _new_keys(property_first, stored.get("property"), PROPERTY_KEY),
+        "listing": listing_candidates,
+    }
+    if dense_ids:
+        try:
+            numbered = _number_new_keys(
+                new,
+                [c for c in ("batch_id",) if c in records.columns],
+                {name: start(name, col) for name, col in ID_COLUMNS.items()},
+            )
+        finally:
+            listing_first.unpersist()
+    elif existing is None:
+        numbered = {name: df.withColumn(ID_COLUMNS[name], F.col("row_ord")) for name, df in new.items()}
+    else:
+        raise ValueError("new keys of a stored model need dense ids")
 
     city_new = numbered["city"]
     city_cols = ["city_id", "city", "state", "zipcode"]
@@ -280,7 +293,8 @@ def build_listing_model(
 
 
 def listing_model_from_feed(
-    feed: DataFrame, key_mode: str = CI_AI, area_source: str = "lot_size"
+    feed: DataFrame, key_mode: str = CI_AI, area_source: str = "lot_size", dense_ids: bool = True
 ) -> ModelBuild:
     """Build the whole listing model from a raw feed DataFrame."""
-    return build_listing_model(model_records(feed, key_mode), key_mode=key_mode, area_source=area_source)
+    records = model_records(feed, key_mode)
+    return build_listing_model(records, key_mode=key_mode, area_source=area_source, dense_ids=dense_ids)

@@ -379,15 +379,18 @@ HISTOGRAM_SCHEMA = T.StructType(
 )
 
 
-def price_histogram(wide: DataFrame, nbins: int = 20) -> DataFrame:
+def price_histogram(wide: DataFrame, nbins: int = 20, prices: DataFrame | None = None) -> DataFrame:
     """Listings per (property type, price bin) on bins shared by all types.
 
+    ``prices`` may name a table with the same lowest and highest price that is cheaper to
+    read than the wide view: the property table, as every property is listed.
+
     The price range is one tiny aggregate row read on the driver; the bin
     width is then an exact decimal literal and the binning is a hash
     aggregation on (type, bin index).
     """
     priced = wide.where(F.col("price").isNotNull())
-    lo, hi = priced.agg(F.min("price"), F.max("price")).first()
+    lo, hi = (wide if prices is None else prices).agg(F.min("price"), F.max("price")).first()
     if lo is None:
         return wide.sparkSession.createDataFrame([], HISTOGRAM_SCHEMA)
     width = histogram_width(lo, hi, nbins)

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def register_views(tables: Mapping[str, DataFrame], prefix: str = "") -> None:
-    """Expose each table as a temporary view named ``prefix + name``."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(f"{prefix}{name}")
-
-
 def run_sql(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -23,10 +18,18 @@ def run_sql(
 
     Parameters use Spark's markers: named (``:name`` with a dict) or
     positional (``?`` with a list); values are bound, never spliced into the
-    text.
+    text. The tables' names hold for this query only: views of the caller that
+    have the same names stay as they are.
     """
-    register_views(tables)
-    return spark.sql(sql, args=args) if args else spark.sql(sql)
+    views = {name: f"{name}_{uuid.uuid4().hex}" for name in tables}
+    for name, view in views.items():
+        tables[name].createTempView(view)
+    try:
+        named = ", ".join(f"`{name}` AS (SELECT * FROM `{view}`)" for name, view in views.items())
+        return spark.sql(f"WITH {named} ({sql.strip().rstrip(';')})", args=args or None)
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
 
 
 # The dashboard's result sets as Spark SQL over the listing-model views. Text

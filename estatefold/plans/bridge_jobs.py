@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatefold.functions.status import codes_from_table
 from estatefold.operators.bridge_model import (
     BridgeModel,
     bridge_records,
@@ -19,7 +18,7 @@ from estatefold.sources.tables import read_feed, read_status_codes
 
 def feed_bridge_model(spark: SparkSession, data_dir: str) -> BridgeModel:
     """The bridge model built from all of the folder's feed and its status codes."""
-    codes = codes_from_table(read_status_codes(spark, data_dir))
+    codes = read_status_codes(spark, data_dir)
     return build_bridge_model(bridge_records(read_feed(spark, data_dir), codes))
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatefold.operators import reports as R
+from estatefold.operators.bridge_model import bridge_records, build_bridge_model
 from estatefold.operators.listing_model import ListingModel, listing_model_from_feed
 from estatefold.operators.sql_access import DASHBOARD_SQL, run_sql
 from estatefold.session import checkpoint_root
-from estatefold.sources.tables import read_feed
+from estatefold.sources.tables import read_feed, read_status_codes
 
 LONG_COLUMNS = ["report", "rank", "label", "value"]
 
@@ -98,8 +99,17 @@ ORDER BY listings DESC, c.state
 """
 
 
-def run_sql_example(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A parameterised SELECT over the model views: listings and price per state
-    for properties of at least 300,000 with at least three bedrooms."""
-    model = listing_model_from_feed(read_feed(spark, data_dir)).model
-    return run_sql(spark, model.tables(), EXAMPLE_SQL, {"min_price": 300000, "min_bedrooms": 3})
+def query_model(
+    spark: SparkSession, data_dir: str, sql: str = EXAMPLE_SQL, args: dict | list | None = None
+) -> DataFrame:
+    """Run a SELECT over the eight model tables, with bound parameters if it has any.
+
+    Without a statement: listings and price per state for properties of at least 300,000
+    with at least three bedrooms.
+    """
+    if sql == EXAMPLE_SQL and args is None:
+        args = {"min_price": 300000, "min_bedrooms": 3}
+    feed = read_feed(spark, data_dir)
+    listing = listing_model_from_feed(feed).model.tables()
+    bridge = build_bridge_model(bridge_records(feed, read_status_codes(spark, data_dir))).tables()
+    return run_sql(spark, {**listing, **bridge}, sql, args)

@@ -35,12 +35,16 @@ def read_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_csv_lines(read_table(spark, data_dir, "feed_csv_lines"))
 
 
-def read_positional_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of the positional JSON files in ``feed_json_docs``; bad input is logged."""
+def read_positional_json(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Records of the positional JSON files in ``feed_json_docs``.
+
+    What cannot be loaded is written as Parquet to ``quarantine_dir``, by default a new
+    folder under the shared one: file_name, position and reason of each item.
+    """
     records, quarantine = parse_positional_json(read_table(spark, data_dir, "feed_json_docs"))
-    shown = quarantine.limit(20).collect()
-    if shown:
-        log.warning("quarantined JSON input: %s", [r.asDict() for r in shown])
+    folder = quarantine_dir or fresh_dir(spark, "json-quarantine")
+    quarantine.write.parquet(folder)
+    log.warning("JSON input that cannot be loaded is listed in %s", folder)
     return records
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estatefold.functions.status import codes_from_table
 from estatefold.operators import loads as L
 from estatefold.operators.bridge_model import bridge_records, build_bridge_model
 from estatefold.operators.constraints import check_constraints as check_tables
@@ -88,7 +87,7 @@ def load_bridge_model(
 ) -> DataFrame:
     """Fully refresh the bridge tables; row count per table."""
     store = _store(spark, store_root, "bridge-model", mode="replace")
-    codes = codes_from_table(read_status_codes(spark, data_dir))
+    codes = read_status_codes(spark, data_dir)
     rows = L.load_bridge_model(store, read_feed(spark, data_dir), codes)
     if database:
         L.register_tables(spark, store, database, BRIDGE_MODEL_TABLES)
@@ -101,6 +100,13 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation counts of the eight model tables built from the feed."""
     feed = read_feed(spark, data_dir)
     listing = listing_model_from_feed(feed).model.tables()
-    codes = codes_from_table(read_status_codes(spark, data_dir))
+    codes = read_status_codes(spark, data_dir)
     bridge = build_bridge_model(bridge_records(feed, codes)).tables()
     return check_tables({**listing, **bridge})
+
+
+def load_quarantine(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load the feed and return the records that the load held back, each with its reason."""
+    store = _store(spark, store_root, "listing-model")
+    L.load_listing_model(store, read_feed(spark, data_dir))
+    return store.quarantine()

@@ -10,9 +10,9 @@ from estatefold.operators.listing_model import ModelBuild, listing_model_from_fe
 from estatefold.sources.tables import read_feed
 
 
-def feed_build(spark: SparkSession, data_dir: str) -> ModelBuild:
+def feed_build(spark: SparkSession, data_dir: str, dense_ids: bool = True) -> ModelBuild:
     """The listing model built from the folder's feed, with its keyed intermediates."""
-    return listing_model_from_feed(read_feed(spark, data_dir))
+    return listing_model_from_feed(read_feed(spark, data_dir), dense_ids=dense_ids)
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery batch: records, re-deliveries, late records, new rows."""
     feed = read_feed(spark, data_dir)
-    return P.feed_batch_summary(feed, listing_model_from_feed(feed))
+    return P.feed_batch_summary(feed, listing_model_from_feed(feed, dense_ids=False))
 
 
 def property_status_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +38,17 @@ def property_status_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile price per property type."""
-    return A.approx_price_quantiles_by_type(feed_build(spark, data_dir).model)
+    return A.approx_price_quantiles_by_type(feed_build(spark, data_dir, dense_ids=False).model)
 
 
 def approx_distinct_agents_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct agents with listings per state."""
-    return A.approx_distinct_agents_by_state(feed_build(spark, data_dir).model)
+    return A.approx_distinct_agents_by_state(feed_build(spark, data_dir, dense_ids=False).model)
 
 
 def approx_heavy_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents with at least 1% of all feed records."""
-    return A.heavy_agents(feed_build(spark, data_dir))
+    return A.heavy_agents(feed_build(spark, data_dir, dense_ids=False))
 
 
 def estimate_list_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
 def _field_capacity(lines: DataFrame) -> int:
-    """An upper bound on the fields of any line: its comma count plus one."""
+    """An upper bound on the fields of any of the lines: their largest comma count plus one."""
     widest = lines.agg(F.max(F.size(F.split("line", ",", -1)))).first()[0]
     return max(1, int(widest or 1))
 
@@ -75,7 +75,7 @@ def parsed_headers(lines: DataFrame) -> DataFrame:
 
 def parse_csv_lines(lines: DataFrame, warn: bool = True) -> DataFrame:
     """Conformed 16-field records, one per non-blank data line, keyed by file and line."""
-    capacity = _field_capacity(lines)
+    capacity = _field_capacity(lines.where(F.col("line_no") == 1))  # later fields have no header
     parsed = _parse(lines, capacity)
     positions = header_positions(parsed.where(F.col("line_no") == 1))
     if warn:
@@ -96,17 +96,10 @@ def parse_csv_lines(lines: DataFrame, warn: bool = True) -> DataFrame:
     )
 
 
-def _warn_missing(positions: DataFrame, sample: int = 20) -> None:
-    missing = missing_headers(positions)
-    shown = missing.limit(sample).collect()
-    if shown:
-        total = missing.count()
-        log.warning(
-            "%d expected CSV headers are missing (first %d: %s)",
-            total,
-            len(shown),
-            ", ".join(f"{r['file_name']}: {r['header']}" for r in shown),
-        )
+def _warn_missing(positions: DataFrame) -> None:
+    per_file = missing_headers(positions).groupBy("file_name").agg(F.array_sort(F.collect_list("header")).alias("headers"))
+    for row in per_file.toLocalIterator():  # one partition at a time on the driver
+        log.warning("%s lacks the expected CSV headers %s", row["file_name"], ", ".join(row["headers"]))
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:

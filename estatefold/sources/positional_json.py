@@ -8,7 +8,7 @@ valid JSON array, so any number of records can be exported in order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatefold.operators.keys import assign_dense_ids
@@ -17,24 +17,34 @@ from estatefold.schemas import FEED_TEXT_COLUMNS
 RECORD_WIDTH = len(FEED_TEXT_COLUMNS)
 
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _parse_record(element: Column) -> Column:
+    return F.from_json(element, "array<string>", _STRICT_JSON)
+
+
 def parse_positional_json(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split (file_name, body) documents into records and a quarantine.
 
     Records: file_name, position (0-based index in the outer array) and the 16
     fields as text, JSON null read as ''. Quarantine: file_name, position
-    (NULL for a whole file) and reason, for bodies that are not a JSON array of
-    arrays and for records whose length is not 16.
+    (NULL for a whole file) and reason, for bodies that are not one JSON array
+    and for records that are not arrays of 16. A body is read as the value of an
+    object, so text after the array makes it invalid; elements are parsed one by
+    one, so a stray one costs no other record.
     """
-    parsed = docs.select("file_name", F.from_json("body", "array<array<string>>").alias("_records"))
+    wrapped = F.from_json(F.concat(F.lit('{"r":'), "body", F.lit("}")), "r array<string>", _STRICT_JSON)
+    parsed = docs.select("file_name", F.transform(wrapped["r"], _parse_record).alias("_records"))
     bad_files = parsed.where(F.col("_records").isNull()).select(
         "file_name",
         F.lit(None).cast("long").alias("position"),
-        F.lit("file is not a valid JSON array of arrays").alias("reason"),
+        F.lit("file is not a valid JSON array").alias("reason"),
     )
     exploded = parsed.where(F.col("_records").isNotNull()).select(
         "file_name", F.posexplode("_records").alias("position", "_record")
     )
-    width = F.size("_record")
+    width = F.coalesce(F.size("_record"), F.lit(-1))
     records = exploded.where(width == RECORD_WIDTH).select(
         "file_name",
         F.col("position").cast("long").alias("position"),
@@ -43,7 +53,7 @@ def parse_positional_json(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     bad_records = exploded.where(width != RECORD_WIDTH).select(
         "file_name",
         F.col("position").cast("long").alias("position"),
-        F.when(F.col("_record").isNull(), F.lit("record is null"))
+        F.when(F.col("_record").isNull(), F.lit("record is not an array"))
         .otherwise(F.format_string("record has %d elements, expected %d", width, F.lit(RECORD_WIDTH)))
         .alias("reason"),
     )

@@ -4,11 +4,12 @@ The feed arrives as Parquet files in a folder (one or more delivery batches
 per file, files in batch order). Every job keeps its progress in a checkpoint
 folder, so a stopped job restarts where it left off:
 
-* ``start_model_stream`` loads each micro-batch into a model store with the
-  incremental listing-model load. Each commit is tagged with the micro-batch
-  id, so a micro-batch replayed after a failure is recognised and skipped.
-* ``start_dedup_stream`` passes each distinct record on once (watermarked
-  de-duplication, so state stays bounded) into an exactly-once Parquet sink.
+* ``start_model_stream`` loads delivery batches into a model store with the
+  incremental listing-model load. A batch is held back until a later one
+  arrives, so its first records win however its files were split. Loading
+  records again adds nothing, so a replayed micro-batch does no harm.
+* ``start_dedup_stream`` passes each distinct record on once. It compares
+  arrivals with what the sink has of the same days, however late they come.
 * ``start_records_per_day_stream`` counts distinct records per day of
   emission, keeping each day open for the allowed lateness.
 """
@@ -24,6 +25,7 @@ from estatefold.operators.feed_profile import batch_day
 from estatefold.operators.loads import load_listing_model, stored_listing_model
 from estatefold.operators.reports import listings_by_status
 from estatefold.schemas import LISTING_MODEL_TABLES
+from estatefold.session import path_exists
 from estatefold.sources.store import ModelStore
 
 
@@ -64,23 +66,67 @@ def start_model_stream(
     key_mode: str = CI_AI,
     available_now: bool = True,
     compact_every: int = 50,
+    counts_dir: str | None = None,
 ) -> StreamingQuery:
-    """Append each micro-batch's new keys to the five listing tables of a store.
+    """Load the stream's complete delivery batches into the five listing tables of a store.
 
-    Every ``compact_every`` micro-batches the store is compacted, so a long
-    running stream keeps reading one folder per table plus the recent loads.
+    The newest batch may still be arriving and waits in the store's ``arrivals`` folder;
+    ``finish_model_load`` loads it when the stream has ended. Every ``compact_every``
+    micro-batches the store is compacted, so a long running stream keeps reading one
+    folder per table plus the recent loads. With ``counts_dir``, the listings per status
+    after each micro-batch are appended there, with its number as ``epoch``.
     """
     spark = stream.sparkSession
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        store = ModelStore(spark, store_root)
-        load_listing_model(store, batch, key_mode=key_mode, tag=f"epoch-{epoch_id}")
+        batch.write.mode("append").parquet(f"{store_root}/arrivals")
+        _load_batches(spark, store_root, key_mode, batch)
         if compact_every and epoch_id % compact_every == compact_every - 1:
-            store.compact(list(LISTING_MODEL_TABLES))
+            ModelStore(spark, store_root).compact(list(LISTING_MODEL_TABLES))
+        if counts_dir:
+            _write_counts(spark, store_root, counts_dir, epoch_id)
 
     return _writer(stream, checkpoint_dir, available_now).foreachBatch(load).start()
 
 
+def _load_batches(spark: SparkSession, store_root: str, key_mode: str, batch: DataFrame | None = None) -> None:
+    """Load the arrived batches that are complete: all but the newest, or all without ``batch``.
+
+    Records of ``batch`` that belong to batches loaded before are loaded with them.
+    """
+    store = ModelStore(spark, store_root)
+    loaded = max((int(c.tag.removeprefix("until-")) for c in store.commits() if c.tag.startswith("until-")), default=-1)
+    arrived = spark.read.parquet(f"{store_root}/arrivals")
+    newest = arrived.agg(F.max("batch_id")).first()[0]
+    until = -1 if newest is None else int(newest) - (batch is not None)
+    due = arrived.where(F.col("batch_id").between(loaded + 1, until))
+    if batch is not None:
+        due = due.unionByName(batch.where(F.col("batch_id") <= loaded))
+    if not due.isEmpty():
+        load_listing_model(store, due, key_mode=key_mode, tag=f"until-{max(until, loaded)}")
+
+
+def _write_counts(spark: SparkSession, store_root: str, counts_dir: str, epoch_id: int) -> None:
+    counts = store_listings_by_status(spark, store_root)
+    counts.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("append").parquet(counts_dir)
+
+
+def finish_model_load(
+    spark: SparkSession, store_root: str, key_mode: str = CI_AI, counts_dir: str | None = None
+) -> None:
+    """Load what a stopped model stream still holds back: its last delivery batch."""
+    _load_batches(spark, store_root, key_mode)
+    if counts_dir:
+        last = spark.read.parquet(counts_dir).agg(F.max("epoch")).first()[0]
+        _write_counts(spark, store_root, counts_dir, 0 if last is None else int(last) + 1)
+
+
+def latest_status_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """The newest listings per status that a model stream has written."""
+    rows = spark.read.parquet(counts_dir)
+    return rows.where(F.col("epoch") == rows.agg(F.max("epoch")).scalar()).select("status", "cnt").distinct()
+
+
 def store_listings_by_status(spark: SparkSession, store_root: str) -> DataFrame:
     """Current listings per status of a store's committed model."""
     model = stored_listing_model(ModelStore(spark, store_root))
@@ -97,32 +143,25 @@ def store_table_rows(spark: SparkSession, store_root: str) -> DataFrame:
 
 
 def start_dedup_stream(
-    stream: DataFrame,
-    sink_dir: str,
-    checkpoint_dir: str,
-    lateness_days: int = 10,
-    available_now: bool = True,
+    stream: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Write every distinct row_ord once to a Parquet sink.
+    """Write every distinct row_ord once to a Parquet sink with a folder per day of emission.
 
-    Copies share the original's received_at, so de-duplicating within a
-    watermark of ``lateness_days + 1`` days drops every copy (a copy arriving
-    after the key's state expired is older than the watermark and dropped as
-    late) while no original that is at most ``lateness_days`` late is lost.
+    Copies share the original's received_at, so each micro-batch is compared with the
+    sink's rows of its own days only. Neither late originals nor late copies need a limit,
+    and a micro-batch replayed after a failure finds its rows in the sink.
     """
-    columns = stream.columns
-    distinct = (
-        _with_event_time(stream, f"{lateness_days + 1} days")
-        .dropDuplicatesWithinWatermark(["row_ord"])
-        .select(*columns)
-    )
-    return (
-        _writer(distinct, checkpoint_dir, available_now)
-        .format("parquet")
-        .option("path", sink_dir)
-        .outputMode("append")
-        .start()
-    )
+    spark = stream.sparkSession
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.dropDuplicates(["row_ord"]).withColumn("day", F.to_date("received_at"))
+        if path_exists(spark, sink_dir):
+            days = [r[0] for r in batch.select("day").distinct().collect()]
+            known = spark.read.schema("row_ord long, day date").parquet(sink_dir).where(F.col("day").isin(days))
+            batch = batch.join(known.select("row_ord"), "row_ord", "left_anti")
+        batch.write.mode("append").partitionBy("day").parquet(sink_dir)
+
+    return _writer(stream, checkpoint_dir, available_now).foreachBatch(write).start()
 
 
 def start_records_per_day_stream(

@@ -165,3 +165,17 @@ def test_positional_json_files_read_like_the_table(spark, odd_dir):
     expected, expected_bad = parse_positional_json(docs)
     assert sorted(tuple(r) for r in records.collect()) == sorted(tuple(r) for r in expected.collect())
     assert quarantine.count() == expected_bad.count()
+
+
+def test_positional_json_is_strict_and_keeps_good_records(spark):
+    record = [str(i) for i in range(16)]
+    good = json.dumps([record])
+    bodies = {
+        "trailing": good + " x", "two": good + good, "single-quotes": good.replace('"', "'"), "object": '{"a": 1}',
+        "stray": json.dumps([record, 7, record[:3], None, record]), "good": good,
+    }
+    docs = spark.createDataFrame(list(bodies.items()), "file_name string, body string")
+    records, quarantine = parse_positional_json(docs)
+    assert sorted((r.file_name, r.position) for r in records.collect()) == [("good", 0), ("stray", 0), ("stray", 4)]
+    bad = {(r.file_name, r.position) for r in quarantine.collect()}
+    assert bad == {("trailing", None), ("two", None), ("single-quotes", None), ("object", None), ("stray", 1), ("stray", 2), ("stray", 3)}

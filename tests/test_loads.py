@@ -137,3 +137,15 @@ def test_compaction_keeps_tables_and_later_loads(spark, sf_small):
     full = listing_model_from_feed(feed).model
     for name in LISTING_MODEL_TABLES:
         assert _rows(store.table(name)) == _rows(getattr(full, name)), name
+
+
+def test_held_back_records_are_stored_once(spark, sf_small):
+    feed = read_feed(spark, sf_small)
+    long_row = feed.limit(1).withColumn("address", F.repeat(F.lit("x"), 300)).withColumn("listing_agent", F.repeat(F.lit("y"), 300))
+    # An invented record with two fields over their limits, delivered twice.
+    feed = long_row.withColumn("row_ord", F.lit(-1).cast("long"))
+    feed = feed.unionByName(feed)
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="estatefold-store-"))
+    for _ in range(2):
+        L.load_listing_model(store, feed)
+        assert [(r.row_ord, r.over_length) for r in store.quarantine().collect()] == [(-1, "address,listing_agent")]

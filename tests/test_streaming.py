@@ -36,6 +36,7 @@ def test_model_stream_restarts_and_matches_batch_load(spark, sf_small):
     _arrivals(spark, feed, source, [300, 450, 10_000], first=10)
     feed.where("batch_id <= 3").coalesce(1).write.parquet(f"{source}/arrival-900")
     S.start_model_stream(S.read_feed_stream(spark, f"{source}/*", feed.schema), store_root, checkpoint).awaitTermination()
+    S.finish_model_load(spark, store_root)
     store = ModelStore(spark, store_root)
     full = listing_model_from_feed(feed).model
     for name in LISTING_MODEL_TABLES:
@@ -43,17 +44,47 @@ def test_model_stream_restarts_and_matches_batch_load(spark, sf_small):
     assert _rows(S.store_listings_by_status(spark, store_root)) == _rows(listings_by_status(full))
 
 
+def _records(spark, feed, rows):
+    """Invented records: (row_ord, batch_id, price) of one property, all other fields alike."""
+    one = feed.limit(1).drop("row_ord", "batch_id", "price")
+    keys = spark.createDataFrame(rows, "row_ord long, batch_id long, price string")
+    return keys.crossJoin(one).select(*feed.columns)  # one constant row
+
+
+def test_model_stream_waits_for_the_whole_batch_and_survives_a_new_checkpoint(spark, sf_small):
+    feed = read_feed(spark, sf_small)
+    source = tempfile.mkdtemp(prefix="estatefold-arrivals-")
+    store_root = tempfile.mkdtemp(prefix="estatefold-stream-store-")
+    counts = tempfile.mkdtemp(prefix="estatefold-counts-") + "/out"
+
+    def run(rows, name):
+        _records(spark, feed, rows).coalesce(1).write.parquet(f"{source}/{name}/part")
+        stream = S.read_feed_stream(spark, f"{source}/{name}/*", feed.schema)
+        # A new checkpoint each time: the stream counts its micro-batches from 0 again.
+        checkpoint = tempfile.mkdtemp(prefix="estatefold-stream-ckpt-")
+        S.start_model_stream(stream, store_root, checkpoint, counts_dir=counts).awaitTermination()
+
+    run([(10, 1, "$10")], "later-record-first")
+    assert ModelStore(spark, store_root).table("property").count() == 0
+    run([(5, 1, "$5"), (20, 2, "$20")], "rest-of-the-batch")
+    assert [float(r.price) for r in ModelStore(spark, store_root).table("property").collect()] == [5.0]
+    S.finish_model_load(spark, store_root, counts_dir=counts)
+    assert [float(r.price) for r in ModelStore(spark, store_root).table("property").collect()] == [5.0]
+    assert [r.cnt for r in S.latest_status_counts(spark, counts).collect()] == [1]
+
+
 def test_dedup_stream_passes_each_record_once(spark, sf_small):
     feed = read_feed(spark, sf_small)
     source = tempfile.mkdtemp(prefix="estatefold-arrivals-")
     sink = tempfile.mkdtemp(prefix="estatefold-dedup-") + "/out"
     checkpoint = tempfile.mkdtemp(prefix="estatefold-dedup-ckpt-")
-    _arrivals(spark, feed, source, [0, 200, 400])
+    _arrivals(spark, feed, source, [20, 200, 400])
     S.start_dedup_stream(S.read_feed_stream(spark, f"{source}/*", feed.schema), sink, checkpoint).awaitTermination()
     _arrivals(spark, feed, source, [400, 10_000], first=10)
-    feed.where("batch_id between 390 and 400").coalesce(1).write.parquet(f"{source}/arrival-900")
+    # Copies, and originals that arrive more than a year late.
+    feed.where("batch_id between 390 and 400 or batch_id <= 20").coalesce(1).write.parquet(f"{source}/arrival-900")
     S.start_dedup_stream(S.read_feed_stream(spark, f"{source}/*", feed.schema), sink, checkpoint).awaitTermination()
-    out = spark.read.schema(feed.schema).parquet(sink)
+    out = spark.read.parquet(sink).select(*feed.columns)
     assert out.count() == feed.select("row_ord").distinct().count()
     assert _rows(out) == _rows(feed.distinct())
 
