@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatefold.llm.similar import bitmap, bitmap_width, similar_groups
-from estatefold.llm.text import distinct, lowered, mix, slices, utf8
+from estatefold.llm.similar import bitmap_places, bitmap_width, similar_groups
+from estatefold.llm.text import KEEP_BYTES, distinct, lowered, mix, slices, utf8
 from estatefold.llm.workspace import Workspace
 
 PERCENT = 75
@@ -25,6 +25,8 @@ SHINGLE = 10
 LEAST_BYTES = 25
 BANDS = 12
 ROWS = 3
+RUN_BYTES = 1 << 18
+"""Lines hashed at once: what this takes stays in the processor's cache."""
 
 _HASH_BITS = 44
 _BINS = BANDS * ROWS
@@ -44,100 +46,149 @@ def _line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return text[long], number[long], starts[long], ends[long]
 
 
-def _shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of all lines, sorted within each, and where each line's begin."""
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(1, np.int64)
-    padded = np.concatenate([lowered(data), np.zeros(8, np.uint8)])
+def _line_ids(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash a line, eight bytes at a time: lines with equal lower-cased text are one item."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    counts = (ends - starts + 7) // 8
+    upto = np.concatenate([[0], np.cumsum(counts)])
+    place = np.arange(upto[-1]) - np.repeat(upto[:-1], counts)
+    h = eight[np.repeat(starts, counts) + 8 * place]
+    h[upto[1:] - 1] &= KEEP_BYTES[ends - starts - 8 * (counts - 1)]
+    h = mix(mix(h) + place.astype(np.uint64) * _FACTORS[0])
+    total = np.concatenate([[np.uint64(0)], np.cumsum(h, dtype=np.uint64)])
+    return mix(total[upto[1:]] - total[upto[:-1]] + (ends - starts).astype(np.uint64)).view(np.int64)
+
+
+def _shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Line and hash of each line's distinct shingles, in order of both, and where each line's begin."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     counts = ends - starts - SHINGLE + 1
     upto = np.concatenate([[0], np.cumsum(counts)])
     line = np.repeat(np.arange(len(starts)), counts)
-    at = np.arange(upto[-1]) + (starts - upto[:-1])[line]
+    at = np.arange(upto[-1]) + np.repeat(starts - upto[:-1], counts)
     h = mix(eight[at] * _FACTORS[0] + eight[at + SHINGLE - 8] * _FACTORS[1]) >> np.uint64(64 - _HASH_BITS)
     found = distinct((line.astype(np.uint64) << np.uint64(_HASH_BITS)) | h)
-    first = np.searchsorted(found, np.arange(len(starts) + 1, dtype=np.uint64) << np.uint64(_HASH_BITS))
-    return found & np.uint64((1 << _HASH_BITS) - 1), first
+    line = (found >> np.uint64(_HASH_BITS)).astype(np.int64)
+    return line, found & np.uint64((1 << _HASH_BITS) - 1), np.searchsorted(line, np.arange(len(starts) + 1))
 
 
 def line_sets(texts: pa.Array) -> list[np.ndarray]:
     """The sorted shingle hashes of each text, which is one line."""
     data, offsets = utf8(texts)
-    h, first = _shingles(data, offsets[:-1], offsets[1:])
-    return [h[a:b] for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
-
-
-def _signatures(h: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Band keys of each line: the hash range is cut into bins, and a band hashes the smallest value of three."""
-    count = len(first) - 1
-    line = np.repeat(np.arange(count), np.diff(first))
-    spread = mix(h + np.uint64(1))  # bins must not follow the order that the bitmaps and sets use
-    cell = line * _BINS + ((spread >> np.uint64(32)) * np.uint64(_BINS) >> np.uint64(32)).astype(np.int64)
-    smallest = np.full(count * _BINS, 2**64 - 1, np.uint64)
-    np.minimum.at(smallest, cell, mix(spread))
-    bands = smallest.reshape(count, BANDS, ROWS)
+    sets = []
+    for a, b in _runs(np.diff(offsets)):
+        _, h, first = _shingles(lowered(data), offsets[a:b], offsets[a + 1:b + 1])
+        sets += [h[i:j] for i, j in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
+    return sets
+
+
+def _runs(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of lines with about RUN_BYTES together; a longer line is alone."""
+    upto, a = np.concatenate([[0], np.cumsum(lengths)]), 0
+    while a < len(lengths):
+        b = max(int(np.searchsorted(upto, upto[a] + RUN_BYTES, "right")) - 1, a + 1)
+        yield a, b
+        a = b
+
+
+def _signatures(line: np.ndarray, h: np.ndarray, count: int) -> np.ndarray:
+    """Band keys of each line; a band hashes three MinHash values.
+
+    The hash range is cut into bins, each of which gives its smallest value. An empty bin takes
+    the value of another one, which it tries in an order that is the same for all lines.
+    """
+    cell = line * _BINS + (h * np.uint64(_BINS) >> np.uint64(_HASH_BITS)).astype(np.int64)
+    at = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))  # hashes ascend, so a bin's first is its smallest
+    smallest, full = np.zeros(count * _BINS, np.uint64), np.zeros(count * _BINS, bool)
+    smallest[cell[at]], full[cell[at]] = h[at], True
+    empty, attempt = np.flatnonzero(~full), 0
+    while len(empty):
+        attempt += 1
+        other = mix(np.arange(_BINS, dtype=np.uint64) + np.uint64(_BINS * attempt)) % np.uint64(_BINS)
+        source = empty - empty % _BINS + other.astype(np.int64)[empty % _BINS]
+        found = full[source]
+        smallest[empty[found]] = smallest[source[found]]
+        empty = empty[~found]
+    bands = mix(smallest).reshape(count, BANDS, ROWS)
     return mix((bands * _FACTORS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
 
 
-def _line_ids(h: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """One hash a line: lines with equal sets are one item."""
-    upto = np.concatenate([[np.uint64(0)], np.cumsum(mix(h), dtype=np.uint64)])
-    return mix(upto[first[1:]] - upto[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
+def _bitmaps(line: np.ndarray, h: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bitmap of each line, see ``bitmap``."""
+    widths = np.array([bitmap_width(size) // 4 for size in range(int(sizes.max()) + 1)])[sizes]
+    upto = np.concatenate([[0], np.cumsum(widths)])
+    bits = np.zeros(upto[-1], bool)
+    bits[upto[line] + bitmap_places(h, widths[line])] = True
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(sizes), [None, pa.py_buffer(upto // 8), pa.py_buffer(np.packbits(bits, bitorder="little"))]
+    ).cast(pa.binary())
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line's place and id; its keys and bitmap only where the task first meets the id."""
-    met: set[int] = set()
+def _new(ids: np.ndarray, met: set[int]) -> np.ndarray:
+    """Where the ids are that the task has not met before, each once."""
+    values, at = np.unique(ids, return_index=True)
+    at = np.sort(at[[value not in met for value in values.tolist()]])
+    met.update(ids[at].tolist())
+    return at
+
+
+def _lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Documents with the bytes, text, number, start, end and id of their lines, a slice at a time."""
     for batch in batches:
         for part in slices(batch, "text"):
             data, offsets = utf8(part.column("text"))
+            data = lowered(data)
             text, number, starts, ends = _line_bounds(data, offsets)
-            h, first = _shingles(data, starts, ends)
-            ids, keys, sizes = _line_ids(h, first), _signatures(h, first).view(np.int64), np.diff(first)
-            fresh = []
-            for line in ids.tolist():
-                fresh.append(line not in met)
-                met.add(line)
-            bits = [
-                bitmap(h[a:b], bitmap_width(b - a) // 4) if new else None
-                for a, b, new in zip(first[:-1].tolist(), first[1:].tolist(), fresh, strict=True)
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("doc_id").take(pa.array(text)),
-                    pa.array(number, pa.int32()),
-                    pa.array(ids),
-                    pa.array(sizes, pa.int64()),
-                    pa.array([k if new else None for k, new in zip(keys, fresh, strict=True)], pa.list_(pa.int64())),
-                    pa.array(bits, pa.binary()),
-                ],
-                ["doc_id", "line", "id", "size", "keys", "bits"],
-            )
+            if len(text):
+                yield part.column("doc_id").take(pa.array(text)), data, number, starts, ends, _line_ids(data, starts, ends)
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line's place and id; its size, keys and bitmap only where the task first meets the id."""
+    met: set[int] = set()
+    for doc_ids, data, number, starts, ends, ids in _lines_of(batches):
+        new = _new(ids, met)
+        sizes, keys, bits = [np.zeros(0, np.int64)], [np.zeros((0, BANDS), np.int64)], [pa.array([], pa.binary())]
+        for a, b in _runs((ends - starts)[new]):
+            line, h, first = _shingles(data, starts[new[a:b]], ends[new[a:b]])
+            sizes.append(np.diff(first))
+            keys.append(_signatures(line, h, b - a).view(np.int64))
+            bits.append(_bitmaps(line, h, sizes[-1]))
+        row = np.full(len(ids), -1)
+        row[new] = np.arange(len(new))
+        row = pa.array(row, mask=row < 0)
+        lists = pa.ListArray.from_arrays(np.arange(0, BANDS * len(new) + 1, BANDS, dtype=np.int32), np.concatenate(keys).ravel())
+        yield pa.RecordBatch.from_arrays(
+            [
+                doc_ids,
+                pa.array(number, pa.int32()),
+                pa.array(ids),
+                pa.array(np.concatenate(sizes)).take(row),
+                lists.take(row),
+                pa.concat_arrays(bits).take(row),
+            ],
+            ["doc_id", "line", "id", "size", "keys", "bits"],
+        )
 
 
 def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each line, once a task."""
+    """The lower-cased text of each line, once a task."""
     met: set[int] = set()
-    for batch in batches:
-        for part in slices(batch, "text"):
-            data, offsets = utf8(part.column("text"))
-            _, _, starts, ends = _line_bounds(data, offsets)
-            ids, raw, found = _line_ids(*_shingles(data, starts, ends)).tolist(), data.tobytes(), {}
-            for line, a, b in zip(ids, starts.tolist(), ends.tolist(), strict=True):
-                if line not in met:
-                    met.add(line)
-                    found[line] = raw[a:b]
-            texts = pa.array(found.values(), pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), texts], ["id", "text"])
+    for _, data, _, starts, ends, ids in _lines_of(batches):
+        new, raw = _new(ids, met), data.tobytes()
+        texts = [raw[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array(ids[new]), pa.array(texts, pa.binary()).cast(pa.string())], ["id", "text"])
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """doc_id and lines: the numbers, from 0, of the lines that an earlier line of the corpus resembles."""
     work = Workspace(docs.sparkSession, "line-dedup")
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    lines = work.write(texts.mapInArrow(_describe, "doc_id long, line int, id long, size long, keys array<long>, bits binary"), "lines")
+    lines = work.write(texts.mapInArrow(_places, "doc_id long, line int, id long, size long, keys array<long>, bits binary"), "lines")
     items = lines.where("keys is not null").select("id", "size", "keys", "bits")
-    groups = similar_groups(items, texts.mapInArrow(_line_texts, "id long, text string"), line_sets, percent, work)
+    groups = similar_groups(items, texts.mapInArrow(_line_texts, "id long, text string"), line_sets, percent, work, mostly_shared=False)
     firsts = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("copies"))
     firsts = firsts.join(groups.withColumnRenamed("node", "id"), "id", "left").where("copies > 1 or component is not null")
     firsts = work.write(firsts.select("id", "first", F.coalesce("component", "id").alias("component")), "firsts")

@@ -9,8 +9,9 @@ which similar sets share at least one; how the keys arise is up to the caller. T
 3. joins what is left into loose groups, each of which holds whole groups of similar items,
 4. reads the texts of the loose groups' members and intersects their sorted sets exactly.
 
-A key that many items share is common text, such as a licence. It only brings items together
-half of whose keys are common: others, when similar, share rarer keys too. Tiles and groups
+A key that many items share is common text, such as a licence. Where similar items have most of
+their keys in common, such a key only brings items together half of whose keys are common:
+others, when similar, share rarer keys too. Tiles and groups
 too large for a task are cut into blocks, and every pair of blocks is compared.
 """
 
@@ -39,10 +40,15 @@ def bitmap_width(size: int) -> int:
     return max(64, 1 << (4 * size - 1).bit_length())
 
 
+def bitmap_places(elements: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
+    """The bit that each element sets in a bitmap of so many bits."""
+    return ((elements >> np.uint64(24)) & np.asarray(widths - 1, np.uint64)).astype(np.int64)
+
+
 def bitmap(elements: np.ndarray, width: int) -> bytes:
     """Hash a set of 64-bit hashes onto ``width`` bits."""
     bits = np.zeros(width, bool)
-    bits[(elements >> np.uint64(24)) & np.uint64(width - 1)] = True
+    bits[bitmap_places(elements, width)] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
@@ -174,22 +180,25 @@ def similar_groups(
     sets_of: Callable[[pa.Array], list[np.ndarray]],
     percent: int,
     work: Workspace,
+    mostly_shared: bool = True,
 ) -> DataFrame:
     """Label items that chains of similar items connect.
 
     ``items`` has id long, size long (of the set), keys array<long> without repeats and
     bits binary (see ``bitmap``), and may repeat an item; ``texts`` has id and text, from which ``sets_of`` makes the
-    sorted sets again. Items without keys are similar to none. Returns (node, component), the
+    sorted sets again. ``mostly_shared`` says that similar items share more than half of their
+    keys, which spares comparisons over common ones. Items without keys are similar to none. Returns (node, component), the
     smallest id of each group, for the items that are similar to at least one other.
     """
     posts = items.select("id", F.explode("keys").alias("key"))
     holders = posts.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("id").alias("least"), F.max("id").alias("most"))
     shared = holders.where("least < most").select("key", "holders")
     of_item = posts.join(shared, "key").groupBy("id").agg(F.collect_set(F.struct("key", "holders")).alias("shared"))
-    common = F.size(F.filter("shared", lambda k: k["holders"] > COMMON_KEY))
-    useful = F.when(2 * common >= F.size("keys"), F.col("shared")).otherwise(
-        F.filter("shared", lambda k: k["holders"] <= COMMON_KEY)
-    )
+    useful = F.col("shared")
+    if mostly_shared:
+        common = F.size(F.filter("shared", lambda k: k["holders"] > COMMON_KEY))
+        rare = F.filter("shared", lambda k: k["holders"] <= COMMON_KEY)
+        useful = F.when(2 * common >= F.size("keys"), useful).otherwise(rare)
     band = F.floor(F.log2(F.col("size") - F.lit(0.5)))  # sizes 2^b + 1 to 2^(b + 1), which have bitmaps of one width
     reaches_next = 100 * F.col("size") >= percent * (F.pow(F.lit(2), band + 1) + 1)
     bands = F.when(reaches_next, F.array(band, band + 1)).otherwise(F.array(band))

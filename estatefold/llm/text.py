@@ -21,7 +21,8 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
-_KEEP_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
+KEEP_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
+"""Masks that keep the first 0 to 8 bytes of a little-endian word."""
 _ODD_1 = np.uint64(0xD6E8FEB86659FD93)
 _ODD_2 = np.uint64(0x9E3779B97F4A7C15)
 
@@ -83,11 +84,11 @@ class Words:
         """One 64-bit hash a word, from its bytes and its length."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        h = mix((eight[self.starts] & _KEEP_BYTES[np.minimum(self.lengths, 8)]) + self.lengths.astype(np.uint64) * _ODD_2)
+        h = mix((eight[self.starts] & KEEP_BYTES[np.minimum(self.lengths, 8)]) + self.lengths.astype(np.uint64) * _ODD_2)
         at, done = np.flatnonzero(self.lengths > 8), 8
         while at.size:
             left = np.minimum(self.lengths[at] - done, 8)
-            h[at] = mix(h[at] * _ODD_1 + (eight[self.starts[at] + done] & _KEEP_BYTES[left]))
+            h[at] = mix(h[at] * _ODD_1 + (eight[self.starts[at] + done] & KEEP_BYTES[left]))
             done += 8
             at = at[self.lengths[at] > done]
         return h

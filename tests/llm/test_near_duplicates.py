@@ -86,3 +86,22 @@ def test_rows_without_id_and_repeated_rows(spark):
         (r.doc_id, r.component_id) for r in found} == {(7, 7), (9, 7), (None, 7), (None, None)}
     kept = {(r.doc_id, r.text) for r in dedup_lines(docs).collect()}
     assert kept == {(None, text), (7, text), (9, ""), (None, "other")}
+
+
+def test_variants_of_one_common_line_stay_together(spark):
+    """Most keys of such lines are shared by hundreds, yet each line has some of its own."""
+    draw = random.Random(5)
+    letters = lambda n: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    notice = " ".join(letters(5) for _ in range(21))
+    docs = spark.createDataFrame([(i, f"{notice} {letters(18)}") for i in range(400)], "doc_id long, text string")
+    kept = [r.doc_id for r in dedup_lines(docs).where("text <> ''").collect()]
+    assert kept == [0]
+
+
+def test_odd_lines(spark):
+    """Lines of one repeated letter, of exactly the least length, and with letters beyond ASCII."""
+    short = "x" * (LEAST_BYTES - 1)
+    lines = ["a" * 300, short, "Größe und Übermut tun selten gut", "b" * LEAST_BYTES]
+    text = "\n".join(lines)
+    docs = spark.createDataFrame([(1, text), (2, text.replace("Gr", "gR")), (3, short)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in dedup_lines(docs).collect()} == {1: text, 2: short, 3: short}
