@@ -192,7 +192,7 @@ def similar_groups(
     """
     posts = items.select("id", F.explode("keys").alias("key"))
     holders = posts.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("id").alias("least"), F.max("id").alias("most"))
-    shared = holders.where("least < most").select("key", "holders")
+    shared = work.write(holders.where("least < most").select("key", "holders"), "shared-keys")
     of_item = posts.join(shared, "key").groupBy("id").agg(F.collect_set(F.struct("key", "holders")).alias("shared"))
     useful = F.col("shared")
     if mostly_shared:
@@ -221,5 +221,5 @@ def similar_groups(
     )
     edges = members.groupBy("component", "pair").applyInArrow(_exact_edges(percent, sets_of), "u long, v long")
     exact = components(edges, work)
-    work.drop(loose)
+    work.drop(shared, loose)
     return exact

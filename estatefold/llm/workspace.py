@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatefold.session import fresh_dir
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``<data_dir>/<name>.parquet``."""
@@ -27,10 +29,18 @@ class Workspace:
         self._written = 0
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a table and return it as read back."""
+        """Write a table and return it as read back.
+
+        The shuffle files of the write are deleted once it is done, as the table replaces them.
+        """
         self._written += 1
         path = f"{self.folder}/{self._written:03d}-{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(_CLEAN_UP)
+        self.spark.conf.set(_CLEAN_UP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_CLEAN_UP, before)
         table = self.spark.read.schema(df.schema).parquet(path)
         self._paths.append((table, path))
         return table
