@@ -4,7 +4,8 @@ A line's set holds its runs of ten lower-cased UTF-8 bytes. MinHash signatures o
 are cut into bands; lines that agree in a band are candidates, and of those with a similarity
 of 0.75 all but 0.2% agree in one. Exact Jaccard similarity decides (see
 ``estatefold.llm.similar``), distributed union-find joins similar lines, and of each component
-the first line of the first document stays. Lines of fewer than 25 bytes always stay.
+the first line of the first document stays. Lines of fewer than 25 bytes are only similar to
+equal ones. Blank lines always stay, as they separate paragraphs.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatefold.llm.similar import bitmap_places, bitmap_width, similar_groups
-from estatefold.llm.text import KEEP_BYTES, distinct, lowered, mix, slices, utf8
+from estatefold.llm.text import IS_SPACE, KEEP_BYTES, distinct, lowered, mix, slices, utf8
 from estatefold.llm.workspace import Workspace
 
 PERCENT = 75
 SHINGLE = 10
 LEAST_BYTES = 25
+"""Shorter lines have no set: only equal ones, in lower case, count as repeated."""
 BANDS = 12
 ROWS = 3
 RUN_BYTES = 1 << 18
@@ -34,7 +36,7 @@ _FACTORS = mix(np.arange(1, 4, dtype=np.uint64)) | np.uint64(1)
 
 
 def _line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, number in it, start and end of every line that is long enough."""
+    """Text, number in it, start and end of every line that is not blank."""
     starts = np.concatenate([offsets[:-1], np.flatnonzero(data == 0x0A) + 1])
     text = np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets, starts[len(offsets) - 1:] - 1, "right") - 1])
     order = np.lexsort((starts, text))
@@ -42,8 +44,9 @@ def _line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     last = np.append(text[1:] != text[:-1], True)[:len(text)]
     ends = np.where(last, offsets[text + 1], np.append(starts[1:] - 1, 0)[:len(text)])
     number = np.arange(len(text)) - np.searchsorted(text, text)
-    long = ends - starts >= LEAST_BYTES
-    return text[long], number[long], starts[long], ends[long]
+    upto = np.concatenate([[0], np.cumsum(~IS_SPACE[data])])
+    full = upto[ends] > upto[starts]
+    return text[full], number[full], starts[full], ends[full]
 
 
 def _line_ids(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -146,10 +149,11 @@ def _lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line's place and id; its size, keys and bitmap only where the task first meets the id."""
+    """Every line's place and id; its size, keys and bitmap only where the task first meets the id of a long line."""
     met: set[int] = set()
     for doc_ids, data, number, starts, ends, ids in _lines_of(batches):
         new = _new(ids, met)
+        new = new[(ends - starts)[new] >= LEAST_BYTES]
         sizes, keys, bits = [np.zeros(0, np.int64)], [np.zeros((0, BANDS), np.int64)], [pa.array([], pa.binary())]
         for a, b in _runs((ends - starts)[new]):
             line, h, first = _shingles(data, starts[new[a:b]], ends[new[a:b]])

@@ -17,8 +17,8 @@ import pyarrow as pa
 SLICE_BYTES = 4 << 20
 """Text handled at once: bounds a task's memory, whatever the size of an Arrow batch."""
 
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 KEEP_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
@@ -100,7 +100,7 @@ def words(texts: pa.Array, lower: bool = False) -> Words:
     if lower:
         data = lowered(data)
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(_IS_SPACE[data], out=inside[:-1])
+    np.logical_not(IS_SPACE[data], out=inside[:-1])
     begins, ends = inside[:-1].copy(), inside[:-1].copy()
     begins[1:] &= ~inside[:-2]
     ends &= ~inside[1:]

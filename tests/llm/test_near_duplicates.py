@@ -61,8 +61,9 @@ def test_documents_equal_brute_force(spark, texts):
 
 
 def test_lines_equal_brute_force(spark, texts):
-    lines = [(i, n, line) for i, t in texts.items() for n, line in enumerate((t or "").split("\n")) if len(line) >= LEAST_BYTES]
-    sets = [{line[i:i + SHINGLE] for i in range(len(line) - SHINGLE + 1)} for *_, line in lines]
+    lines = [(i, n, line.lower()) for i, t in texts.items() for n, line in enumerate((t or "").split("\n")) if line.strip()]
+    shingles = lambda line: {line[i:i + SHINGLE] for i in range(len(line) - SHINGLE + 1)} if len(line) >= LEAST_BYTES else {line}
+    sets = [shingles(line) for *_, line in lines]
     plain = UnionFind()
     for i, j in combinations(range(len(lines)), 2):
         if _similar(sets[i], sets[j]):
@@ -99,9 +100,15 @@ def test_variants_of_one_common_line_stay_together(spark):
 
 
 def test_odd_lines(spark):
-    """Lines of one repeated letter, of exactly the least length, and with letters beyond ASCII."""
+    """Lines of one repeated letter, just below and of the least length, and with letters beyond ASCII."""
     short = "x" * (LEAST_BYTES - 1)
     lines = ["a" * 300, short, "Größe und Übermut tun selten gut", "b" * LEAST_BYTES]
     text = "\n".join(lines)
     docs = spark.createDataFrame([(1, text), (2, text.replace("Gr", "gR")), (3, short)], "doc_id long, text string")
-    assert {r.doc_id: r.text for r in dedup_lines(docs).collect()} == {1: text, 2: short, 3: short}
+    assert {r.doc_id: r.text for r in dedup_lines(docs).collect()} == {1: text, 2: "", 3: ""}
+
+
+def test_short_lines_keep_one_copy_and_blank_lines_stay(spark):
+    rows = [(1, "first\n\nAll rights reserved.\n \t"), (2, "second\n\nall rights reserved."), (3, "x\nAll rights preserved.\n\nx")]
+    found = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "second\n", 3: "x\nAll rights preserved.\n"}
