@@ -1,11 +1,14 @@
 """Fuzzy deduplication of lines across documents by MinHash.
 
-A line's set holds its runs of ten lower-cased UTF-8 bytes. MinHash signatures of these sets
+A line's set holds its runs of five lower-cased characters. MinHash signatures of these sets
 are cut into bands; lines that agree in a band are candidates, and of those with a similarity
 of 0.75 all but 0.2% agree in one. Exact Jaccard similarity decides (see
 ``estatefold.llm.similar``), distributed union-find joins similar lines, and of each component
-the first line of the first document stays. Lines of fewer than 25 bytes are only similar to
-equal ones. Blank lines always stay, as they separate paragraphs.
+the first line of the first document stays. Lines of fewer than five characters are only
+similar to equal ones. Blank lines always stay, as they separate paragraphs.
+
+One changed letter leaves lines of 39 characters or more similar, a changed word of five letters
+those of 67 or more; shorter lines only when the change is near their start or end.
 """
 
 from __future__ import annotations
@@ -22,9 +25,8 @@ from estatefold.llm.text import IS_SPACE, KEEP_BYTES, distinct, lowered, mix, sl
 from estatefold.llm.workspace import Workspace
 
 PERCENT = 75
-SHINGLE = 10
-LEAST_BYTES = 25
-"""Shorter lines have no set: only equal ones, in lower case, count as repeated."""
+SHINGLE = 5
+"""Characters of a run. Shorter lines have no set: only equal ones, in lower case, count as repeated."""
 BANDS = 12
 ROWS = 3
 RUN_BYTES = 1 << 18
@@ -49,10 +51,19 @@ def _line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return text[full], number[full], starts[full], ends[full]
 
 
-def _line_ids(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One hash a line, eight bytes at a time: lines with equal lower-cased text are one item."""
+def _eight(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number, with zeros after the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+
+def _characters(data: np.ndarray) -> np.ndarray:
+    """Where each character starts, with the end of the data last."""
+    return np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+
+
+def _line_ids(eight: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash a line, eight bytes at a time: lines with equal lower-cased text are one item."""
     counts = (ends - starts + 7) // 8
     upto = np.concatenate([[0], np.cumsum(counts)])
     place = np.arange(upto[-1]) - np.repeat(upto[:-1], counts)
@@ -63,16 +74,22 @@ def _line_ids(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix(total[upto[1:]] - total[upto[:-1]] + (ends - starts).astype(np.uint64)).view(np.int64)
 
 
-def _shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _shingles(eight: np.ndarray, characters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Line and hash of each line's distinct shingles, in order of both, and where each line's begin."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-    counts = ends - starts - SHINGLE + 1
+    begins = np.searchsorted(characters, starts)
+    counts = np.maximum(np.searchsorted(characters, ends) - begins - SHINGLE + 1, 0)
     upto = np.concatenate([[0], np.cumsum(counts)])
     line = np.repeat(np.arange(len(starts)), counts)
-    at = np.arange(upto[-1]) + np.repeat(starts - upto[:-1], counts)
-    h = mix(eight[at] * _FACTORS[0] + eight[at + SHINGLE - 8] * _FACTORS[1]) >> np.uint64(64 - _HASH_BITS)
-    found = distinct((line.astype(np.uint64) << np.uint64(_HASH_BITS)) | h)
+    character = np.arange(upto[-1]) + np.repeat(begins - upto[:-1], counts)
+    at = characters[character]
+    lengths = characters[character + SHINGLE] - at
+    h = mix(eight[at] & KEEP_BYTES[np.minimum(lengths, 8)])
+    longer, done = np.flatnonzero(lengths > 8), 8
+    while len(longer):
+        h[longer] = mix(h[longer] * _FACTORS[0] + (eight[at[longer] + done] & KEEP_BYTES[np.minimum(lengths[longer] - done, 8)]))
+        done += 8
+        longer = longer[lengths[longer] > done]
+    found = distinct((line.astype(np.uint64) << np.uint64(_HASH_BITS)) | (h >> np.uint64(64 - _HASH_BITS)))
     line = (found >> np.uint64(_HASH_BITS)).astype(np.int64)
     return line, found & np.uint64((1 << _HASH_BITS) - 1), np.searchsorted(line, np.arange(len(starts) + 1))
 
@@ -80,9 +97,9 @@ def _shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[n
 def line_sets(texts: pa.Array) -> list[np.ndarray]:
     """The sorted shingle hashes of each text, which is one line."""
     data, offsets = utf8(texts)
-    sets = []
+    eight, characters, sets = _eight(lowered(data)), _characters(data), []
     for a, b in _runs(np.diff(offsets)):
-        _, h, first = _shingles(lowered(data), offsets[a:b], offsets[a + 1:b + 1])
+        _, h, first = _shingles(eight, characters, offsets[a:b], offsets[a + 1:b + 1])
         sets += [h[i:j] for i, j in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
     return sets
 
@@ -145,18 +162,19 @@ def _lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             data = lowered(data)
             text, number, starts, ends = _line_bounds(data, offsets)
             if len(text):
-                yield part.column("doc_id").take(pa.array(text)), data, number, starts, ends, _line_ids(data, starts, ends)
+                yield part.column("doc_id").take(pa.array(text)), data, number, starts, ends, _line_ids(_eight(data), starts, ends)
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line's place and id; its size, keys and bitmap only where the task first meets the id of a long line."""
+    """Every line's place and id; its size, keys and bitmap only where the task first meets the id of a line that has a set."""
     met: set[int] = set()
     for doc_ids, data, number, starts, ends, ids in _lines_of(batches):
         new = _new(ids, met)
-        new = new[(ends - starts)[new] >= LEAST_BYTES]
+        eight, characters = _eight(data), _characters(data)
+        new = new[np.searchsorted(characters, ends[new]) - np.searchsorted(characters, starts[new]) >= SHINGLE]
         sizes, keys, bits = [np.zeros(0, np.int64)], [np.zeros((0, BANDS), np.int64)], [pa.array([], pa.binary())]
         for a, b in _runs((ends - starts)[new]):
-            line, h, first = _shingles(data, starts[new[a:b]], ends[new[a:b]])
+            line, h, first = _shingles(eight, characters, starts[new[a:b]], ends[new[a:b]])
             sizes.append(np.diff(first))
             keys.append(_signatures(line, h, b - a).view(np.int64))
             bits.append(_bitmaps(line, h, sizes[-1]))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from estatefold.llm.components import UnionFind
-from estatefold.llm.line_dedup import LEAST_BYTES, SHINGLE, dedup_lines
+from estatefold.llm.line_dedup import dedup_lines
 from estatefold.llm.ngram_jaccard import first_documents, near_duplicate_documents
 
 SCHEMA = "doc_id long, text string, component_id string, row string"
@@ -62,7 +62,7 @@ def test_documents_equal_brute_force(spark, texts):
 
 def test_lines_equal_brute_force(spark, texts):
     lines = [(i, n, line.lower()) for i, t in texts.items() for n, line in enumerate((t or "").split("\n")) if line.strip()]
-    shingles = lambda line: {line[i:i + SHINGLE] for i in range(len(line) - SHINGLE + 1)} if len(line) >= LEAST_BYTES else {line}
+    shingles = lambda line: {line[i:i + 5] for i in range(len(line) - 4)} or {line}
     sets = [shingles(line) for *_, line in lines]
     plain = UnionFind()
     for i, j in combinations(range(len(lines)), 2):
@@ -100,9 +100,9 @@ def test_variants_of_one_common_line_stay_together(spark):
 
 
 def test_odd_lines(spark):
-    """Lines of one repeated letter, just below and of the least length, and with letters beyond ASCII."""
-    short = "x" * (LEAST_BYTES - 1)
-    lines = ["a" * 300, short, "Größe und Übermut tun selten gut", "b" * LEAST_BYTES]
+    """Lines of one repeated letter, just below and of the length of a run, and with letters beyond ASCII."""
+    short = "x" * 4
+    lines = ["a" * 300, short, "Größe und Übermut tun selten gut", "b" * 5]
     text = "\n".join(lines)
     docs = spark.createDataFrame([(1, text), (2, text.replace("Gr", "gR")), (3, short)], "doc_id long, text string")
     assert {r.doc_id: r.text for r in dedup_lines(docs).collect()} == {1: text, 2: "", 3: ""}
@@ -112,3 +112,19 @@ def test_short_lines_keep_one_copy_and_blank_lines_stay(spark):
     rows = [(1, "first\n\nAll rights reserved.\n \t"), (2, "second\n\nall rights reserved."), (3, "x\nAll rights preserved.\n\nx")]
     found = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: rows[0][1], 2: "second\n", 3: "x\nAll rights preserved.\n"}
+
+
+def test_lines_with_one_edited_word_count_as_repeated(spark):
+    """Invented lines of 40 to 100 characters, Latin and Cyrillic, with one letter or one word changed in the middle."""
+    draw, rows = random.Random(8), []
+    for alphabet in ("abcdefghijklmnopqrstuvw", "абвгдежзийклмнопрстуфхц"):
+        for length in range(40, 101, 3):
+            words = ["".join(draw.choice(alphabet) for _ in range(5)) for _ in range(17)]
+            middle = length // 12
+            for word in [words[middle][:2] + "z" + words[middle][3:]] + ["zzzzz"] * (length >= 67):
+                edited = [*words[:middle], word, *words[middle + 1:]]
+                rows += [(len(rows), " ".join(words)[:length]), (len(rows) + 1, " ".join(edited)[:length])]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("text <> ''").collect()
+    firsts = {text: i for i, text in reversed(rows)}
+    again = {i for i, text in rows if i % 2 or firsts[text] < i}
+    assert sorted(r.doc_id for r in found) == sorted({i for i, _ in rows} - again)
