@@ -1,6 +1,7 @@
 """Pack tokenized documents into sequences that hold every source in its share.
 
-Texts become token ids and are dealt into chunks of bounded size. Within a chunk each source
+Documents are shuffled, so that each chunk of bounded size gets its part of every source, however
+the table is sorted, and texts become token ids. Within a chunk each source
 has a queue. Deficit round-robin fills one window after the other: a source earns its share of
 each window and is served in turn once it has earned enough for a piece. What it is owed is
 carried to the next window, and from chunk to chunk, so the sequences of a run of chunks hold
@@ -154,6 +155,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     file = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     work = Workspace(docs.sparkSession, "packing")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text"))
+    place = F.xxhash64("doc_id", "text")
+    texts = texts.repartition(place).sortWithinPartitions(place)  # a shuffle alone leaves rows of one source together
     chunks = work.write(texts.mapInArrow(lambda b: _chunks(b, file), f"chunk long, parts array<{_PART}>, ids binary"), "chunks")
 
     parts = chunks.select("chunk", F.explode("parts").alias("part"))
