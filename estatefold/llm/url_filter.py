@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from estatefold.llm.workspace import Workspace
 
 DAMPING = 0.85
-ROUNDS = 12
-"""Steps of the walks; what is left after them moves less than 0.85^12 = 14% of a score."""
+UNDELIVERED = 0.001
+"""The walks end when all hosts together have less than this to come; a page gives its own host 0.15."""
+STEPS = 4
+"""Steps of the walks between two writes of the scores."""
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LINKED_HOST = r"""(?i)href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
@@ -97,17 +99,23 @@ def host_scores(located: DataFrame, edges: DataFrame, work: Workspace) -> DataFr
     backward = edges.join(got, "target").select(F.col("target").alias("host"), F.col("source").alias("to"), share, F.lit(False).alias("forward"))
     steps = work.write(forward.union(backward), "steps")
     start = seeds.select("host", *[(F.col(c) * (1 - DAMPING)).alias(c) for c in ("trust", "neutral", "distrust")])
-    scores = start
-    for done in range(1, ROUNDS + 1):
-        moved = [
-            (F.when(F.col("forward") == along, F.col(c)).otherwise(0.0) * F.col("share") * DAMPING).alias(c)
-            for c, along in (("trust", True), ("neutral", True), ("distrust", False))
-        ]
-        scores = start.union(scores.join(steps, "host").select("to", *moved)).groupBy("host").agg(
-            *[F.sum(c).alias(c) for c in ("trust", "neutral", "distrust")]
-        )
-        if done % 4 == 0:
-            scores = work.write(scores, "scores")
+    moved = [
+        (F.when(F.col("forward") == along, F.col(c)).otherwise(0.0) * F.col("share") * DAMPING).alias(c)
+        for c, along in (("trust", True), ("neutral", True), ("distrust", False))
+    ]
+    total = lambda df: df.agg(F.sum(F.col("trust") + F.col("neutral") + F.col("distrust"))).first()[0] or 0.0
+    scores, delivered, left = start, total(start), float("inf")
+    while left > UNDELIVERED:
+        before = scores
+        for _ in range(STEPS):
+            scores = start.union(scores.join(steps, "host").select("to", *moved)).groupBy("host").agg(
+                *[F.sum(c).alias(c) for c in ("trust", "neutral", "distrust")]
+            )
+        scores = work.write(scores, "scores")
+        work.drop(before)
+        now = total(scores)
+        left = (now - delivered) * DAMPING**STEPS / (1 - DAMPING**STEPS)  # each step delivers at most 0.85 of the one before
+        delivered = now
     return scores
 
 
