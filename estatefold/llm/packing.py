@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatefold.llm.text import slices
-from estatefold.llm.tokenizing import CachedTokenizer
+from estatefold.llm.tokenizing import SLICE_BYTES, cached_tokenizer
 from estatefold.llm.workspace import Workspace
 
 WINDOW = 2048
@@ -39,9 +39,9 @@ _PART_ARROW = pa.list_(
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[tuple[int | None, str | None, np.ndarray]]:
-    encoder = CachedTokenizer(tokenizer)
+    encoder = cached_tokenizer(tokenizer)
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             rows = zip(part.column("doc_id").to_pylist(), part.column("source").to_pylist(), encoder.encode(part.column("text")), strict=True)
             for doc_id, source, ids in rows:
                 yield doc_id, source, np.append(ids, np.uint32(END_OF_DOCUMENT))

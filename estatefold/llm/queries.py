@@ -8,6 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatefold.llm.best_fit import pack_best_fit
+from estatefold.llm.centroid_clustering import cluster_vectors
+from estatefold.llm.lexical_search import search_documents
 from estatefold.llm.line_dedup import dedup_lines
 from estatefold.llm.line_quality import score_quality
 from estatefold.llm.mixing import mixed_sizes
@@ -81,3 +84,21 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block the url of each of the ``pages``."""
     return judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def searched_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten ``documents`` that rank highest for each ``benchmark`` text: item_id, rank, doc_id, score."""
+    return search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each of the ``embeddings``, with sums of squared distances."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def fitted_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ``documents`` in as few sequences as best fit finds: one row per piece, with a checksum of its ids."""
+    return pack_best_fit(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "sequence_id", "offset",
+    )

@@ -94,13 +94,16 @@ class Words:
         return h
 
 
-def words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of every text; ``lower`` turns A-Z into a-z first."""
+def words(texts: pa.Array, lower: bool = False, separators: np.ndarray = IS_SPACE) -> Words:
+    """Find the words of every text; ``lower`` turns A-Z into a-z first.
+
+    ``separators`` tells for each byte value whether it separates words.
+    """
     data, offsets = utf8(texts)
     if lower:
         data = lowered(data)
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(IS_SPACE[data], out=inside[:-1])
+    np.logical_not(separators[data], out=inside[:-1])
     begins, ends = inside[:-1].copy(), inside[:-1].copy()
     begins[1:] &= ~inside[:-2]
     ends &= ~inside[1:]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,9 @@ from estatefold.llm.text import Words, utf8
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
 
+SLICE_BYTES = 1 << 19
+"""Text to encode at once: the arrays for a slice take about 60 times its size."""
+
 _SIMPLE = 0x250
 _SPACE, _DIGIT, _LETTER, _OTHER, _HARD = range(5)
 
@@ -46,13 +50,17 @@ class CachedTokenizer:
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_file(file)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_part = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_part[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)  # the sorted hashes of known parts
+        self.places = np.zeros(0, np.int32)  # and the places of their ids in the arrays below
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
+        self.lengths = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, without special tokens of the tokenizer's own; NULL is empty."""
@@ -85,30 +93,45 @@ class CachedTokenizer:
         codes, distinct = pd.factorize(parts.hashes())
         if len(self.known) > self.MOST_PARTS:
             self._forget()
-        place = np.array([self.known.get(h, -1) for h in distinct.tolist()], np.int64)
-        missing = np.flatnonzero(place < 0)
-        if len(missing):
+        at = np.searchsorted(self.known, distinct)
+        missing = np.append(self.known, 0)[at] != distinct
+        missing[at == len(self.known)] = True
+        if missing.any():
             example = np.zeros(len(distinct), np.int64)
             example[codes] = np.arange(len(codes))
             texts = [lowered[starts[e]:stops[e]].tobytes().decode("utf-16-le") for e in example[missing].tolist()]
-            place[missing] = self._learn(distinct[missing].tolist(), texts)
-        place = place[codes]
+            self._learn(distinct[missing], texts)
+            at = np.searchsorted(self.known, distinct)
+        place = self.places[at][codes]
         lengths = self.lengths[place]
         upto = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.repeat(self.starts[place] - upto[:-1], lengths) + np.arange(upto[-1])]
         cuts = upto[parts.first].tolist()
         return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
-    def _learn(self, hashes: list[int], texts: list[str]) -> np.ndarray:
+    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         ids, lengths = [self.ids], [self.lengths]
         for i in range(0, len(texts), 1000):
             some = texts[i:i + 1000]
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+            encoded = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, np.uint32)
+            ends = np.flatnonzero(self.ends_part[encoded]) + 1
+            counts = np.diff(ends, prepend=0)
+            if len(ends) != len(some):  # a part that the tokenizer would split
+                one = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+                encoded = np.array(one.ids, np.uint32)
+                counts = np.bincount(np.array(one.word_ids, np.int64), minlength=len(some))
+            ids.append(encoded)
+            lengths.append(counts.astype(np.int32))
         first = len(self.lengths)
         self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        places = np.arange(first, len(self.lengths))
-        self.known.update(zip(hashes, places.tolist(), strict=True))
-        return places
+        self.starts = np.cumsum(self.lengths, dtype=np.int64) - self.lengths
+        order = np.argsort(hashes)
+        into = np.searchsorted(self.known, hashes[order])
+        self.known = np.insert(self.known, into, hashes[order])
+        self.places = np.insert(self.places, into, (first + order).astype(np.int32))
+
+
+@lru_cache(maxsize=1)
+def cached_tokenizer(file: str) -> CachedTokenizer:
+    """The tokenizer of this Python worker, which its later tasks use again."""
+    return CachedTokenizer(file)

@@ -28,7 +28,7 @@ class Workspace:
         self._paths: list[tuple[DataFrame, str]] = []
         self._written = 0
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
+    def write(self, df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
         """Write a table and return it as read back.
 
         The shuffle files of the write are deleted once it is done, as the table replaces them.
@@ -38,7 +38,7 @@ class Workspace:
         before = self.spark.conf.get(_CLEAN_UP)
         self.spark.conf.set(_CLEAN_UP, "true")
         try:
-            df.write.parquet(path)
+            df.write.parquet(path, compression=compression)
         finally:
             self.spark.conf.set(_CLEAN_UP, before)
         table = self.spark.read.schema(df.schema).parquet(path)
