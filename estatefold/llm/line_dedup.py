@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatefold.llm.similar import bitmap_places, bitmap_width, similar_groups
@@ -27,6 +27,8 @@ from estatefold.llm.workspace import Workspace
 PERCENT = 75
 SHINGLE = 5
 """Characters of a run. Shorter lines have no set: only equal ones, in lower case, count as repeated."""
+LEAST_LEFT = 0.25
+"""Share of a document's characters below which what is left of it is a fragment."""
 BANDS = 12
 ROWS = 3
 RUN_BYTES = 1 << 18
@@ -222,24 +224,42 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     return gone
 
 
-def dedup_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Remove lines that resemble an earlier line of the corpus, by document and line number.
-
-    ``docs`` needs doc_id and text; all columns are returned as they are, but for text, from
-    which the lines are gone, and a new struct column ``deduplicated`` with removed_lines (how
-    many) and emptied (whether a text lost all its words). Rows that repeat a doc_id count as one
-    document and lose the same lines; a row without doc_id keeps its text, as does a NULL or
-    empty text. An empty table gives no rows.
-    """
+def _reduced(docs: DataFrame, percent: int) -> DataFrame:
+    """Each row of ``docs`` as a struct ``row``, with ``left`` of its text and ``removed`` lines."""
     gone = repeated_lines(docs, percent).select(F.col("doc_id").alias("in_doc"), F.col("lines").alias("gone"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("of_doc"))
     rows = rows.join(gone, F.col("of_doc") == F.col("in_doc"), "left")
     text = F.col("row.text").cast("string")
     left = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
     left = F.when(F.col("gone").isNull(), text).otherwise(left)
-    removed = F.coalesce(F.size("gone"), F.lit(0))
-    emptied = F.coalesce((removed > 0) & ~left.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    return rows.select(
-        *[left.alias("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns],
-        F.struct(removed.alias("removed_lines"), emptied.alias("emptied")).alias("deduplicated"),
+    return rows.select("row", left.alias("left"), F.coalesce(F.size("gone"), F.lit(0)).alias("removed"))
+
+
+def _emptied() -> Column:
+    return (F.col("removed") > 0) & ~F.col("left").rlike(r"[^\x20\x09-\x0D]")
+
+
+def dedup_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Remove lines that resemble an earlier line of the corpus, by document and line number.
+
+    ``docs`` needs doc_id and text; all columns are returned as they are, but for text, from
+    which the lines are gone, and a new struct column ``deduplicated`` with removed_lines (how
+    many) and emptied (whether a text lost all its words), which replaces one of that name. Rows
+    that repeat a doc_id count as one document and lose the same lines; a row without doc_id keeps
+    its text, as does a NULL or empty text. An empty table gives no rows.
+    """
+    return _reduced(docs, percent).select(
+        *[F.col("left").alias("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns if name != "deduplicated"],
+        F.struct(F.col("removed").alias("removed_lines"), F.coalesce(_emptied(), F.lit(False)).alias("emptied")).alias("deduplicated"),
     )
+
+
+def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, least_left: float = LEAST_LEFT) -> DataFrame:
+    """``docs`` without repeated lines, and without documents that consist of little else.
+
+    A document goes when less than ``least_left`` of its characters are left: earlier documents
+    have the rest, and what is left is a fragment. Columns and odd rows are as in ``dedup_lines``.
+    """
+    fragment = (F.col("removed") > 0) & (F.char_length("left") < least_left * F.char_length(F.col("row.text").cast("string")))
+    whole = _reduced(docs, percent).where(~F.coalesce(fragment | _emptied(), F.lit(False)))
+    return whole.select(*[F.col("left").alias("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])

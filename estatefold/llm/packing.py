@@ -27,6 +27,8 @@ from estatefold.llm.workspace import Workspace
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 CHUNK_TOKENS = 1 << 20
+CHUNK_PARTS = 1 << 16
+"""A chunk has at most so many tokens and parts of documents."""
 LEAST_PIECE = 256
 """A source waits until it has earned so many tokens, or the rest of its document."""
 CARRIED = 1024
@@ -66,7 +68,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.Re
             held.append(piece)
             start += len(piece)
             room -= len(piece)
-            if not room:
+            if not room or len(parts) == CHUNK_PARTS:
                 yield _chunk(number, parts, held)
                 number, room, parts, held = number + 1, CHUNK_TOKENS, [], []
     if parts:
@@ -79,11 +81,12 @@ def fill_windows(
     """Deficit round-robin: yields (part, start in the part, length, sequence, offset) in order.
 
     ``shares`` and ``owed`` have, by source, its part of each window and the tokens it is owed
-    at the start. Every token is in one piece, and all sequences but the last are full.
+    at the start. Every token is in one piece, and all sequences but the last are full. Each
+    queue is shuffled, as copies of a document come one after the other.
     """
     queues: dict[str | None, deque[int]] = {}
-    for i, part in enumerate(parts):
-        queues.setdefault(part["source"], deque()).append(i)
+    for i in np.random.default_rng(len(parts)).permutation(len(parts)).tolist():
+        queues.setdefault(parts[i]["source"], deque()).append(i)
     turns, done, owed = deque(queues), [0] * len(parts), dict(owed)
     sequence = offset = waited = 0
     for source in turns:

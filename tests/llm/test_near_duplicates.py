@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from estatefold.llm.components import UnionFind
-from estatefold.llm.line_dedup import dedup_lines
+from estatefold.llm.line_dedup import dedup_lines, drop_repeated_lines
 from estatefold.llm.ngram_jaccard import first_documents, near_duplicate_documents
 
 SCHEMA = "doc_id long, text string, component_id string, row string"
@@ -128,3 +128,19 @@ def test_lines_with_one_edited_word_count_as_repeated(spark):
     firsts = {text: i for i, text in reversed(rows)}
     again = {i for i, text in rows if i % 2 or firsts[text] < i}
     assert sorted(r.doc_id for r in found) == sorted({i for i, _ in rows} - again)
+
+
+def test_near_copies_leave_no_fragments(spark):
+    """Pairs of documents that differ in one of 20 lines, and an unlike one that shares a single line."""
+    draw = random.Random(9)
+    line = lambda: " ".join("".join(draw.choice("abcdefghijklm") for _ in range(6)) for _ in range(8))
+    rows = []
+    for _ in range(10):
+        lines = [line() for _ in range(20)]
+        rows += [(len(rows), "\n".join(lines), 1), (len(rows) + 1, "\n".join([*lines[:7], line(), *lines[8:]]), 1)]
+    rows += [(100, f"{line()}\n{rows[0][1][:55]}\n{line()}", 1), (101, None, 1), (102, "", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, deduplicated int")
+    found = drop_repeated_lines(docs)
+    assert found.columns == docs.columns
+    assert sorted(r.doc_id for r in found.collect()) == [*range(0, 20, 2), 100, 101, 102]
+    assert drop_repeated_lines(docs.where("doc_id < 0")).count() == 0
