@@ -8,9 +8,8 @@ columns of the documents they got.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from estatefold.llm.line_dedup import dedup_lines
+from estatefold.llm.line_dedup import drop_repeated_lines
 from estatefold.llm.mixing import mix_documents
 from estatefold.llm.ngram_jaccard import first_documents
 from estatefold.llm.quality_rules import keep_good_documents
@@ -24,8 +23,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that an earlier document has, and documents of which nothing is left."""
-    return dedup_lines(docs).where(~F.col("deduplicated.emptied")).select(*docs.columns)
+    """Drop lines that an earlier document has, and documents of which only a fragment is left."""
+    return drop_repeated_lines(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
