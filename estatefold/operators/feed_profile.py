@@ -24,9 +24,11 @@ from estatefold.schemas import FIRST_BATCH_DAY
 
 def conflicting_duplicates(build: ModelBuild) -> DataFrame:
     """Properties whose records disagree on price, status or agent, with value counts."""
-    per_key = build.records.groupBy(*PROPERTY_KEY).agg(
-        F.count_distinct("row_ord").alias("records"),
-        F.count_distinct(parse_price(strip_text("raw_price"))).alias("prices"),
+    price = parse_price(strip_text("raw_price")).alias("price")
+    alike = build.records.groupBy(*PROPERTY_KEY, price, *STATUS_KEY, *AGENT_KEY).agg(F.count_distinct("row_ord").alias("records"))
+    per_key = alike.groupBy(*PROPERTY_KEY).agg(
+        F.sum("records").alias("records"),
+        F.count_distinct("price").alias("prices"),
         F.count_distinct(*STATUS_KEY).alias("statuses"),
         F.count_distinct(*AGENT_KEY).alias("agents"),
     )

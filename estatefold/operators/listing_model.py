@@ -27,7 +27,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatefold.functions.text import CI_AI, text_key
@@ -36,12 +36,15 @@ from estatefold.operators.cleaning import typed_fields, within_limits
 from estatefold.schemas import UNKNOWN
 from estatefold.operators.keys import assign_dense_ids_many, first_wins, max_id
 from estatefold.schemas import LISTING_MODEL_TABLES, TABLE_SCHEMAS
+from estatefold.session import written
 
 CITY_KEY = ["k_city", "k_state", "k_zipcode"]
 PROPERTY_KEY = ["k_address", *CITY_KEY]
 AGENT_KEY = ["k_agent"]
 STATUS_KEY = ["k_status"]
 LISTING_KEY = [*PROPERTY_KEY, *AGENT_KEY]
+ORIGIN = ["batch_id", "received_at"]
+"""Columns that tell where a first record comes from, kept where the feed has them."""
 
 
 @dataclass
@@ -82,7 +85,7 @@ def model_records(feed: DataFrame, key_mode: str = CI_AI) -> DataFrame:
     measures stay raw text (``raw_price``, ...) and are parsed only for the
     first records that become properties (see ``property_measures``).
     """
-    keep = [c for c in ("batch_id",) if c in feed.columns]
+    keep = [c for c in ORIGIN if c in feed.columns]
     stripped = feed.where(within_limits(feed)).select(
         "row_ord",
         *keep,
@@ -148,7 +151,7 @@ ID_COLUMNS = {
 
 
 def _number_new_keys(
-    firsts: dict[str, DataFrame], batch: list[str], starts: dict[str, int]
+    firsts: dict[str, DataFrame], origin: list[str], starts: dict[str, int]
 ) -> dict[str, DataFrame]:
     """Every table's new keys numbered after its stored maximum, in one pass.
 
@@ -157,9 +160,9 @@ def _number_new_keys(
     """
     slim = dict(firsts)
     slim["property"] = firsts["property"].select(
-        "row_ord", *batch, "address", "property_type", *PROPERTY_KEY, *[f"raw_{m}" for m in RAW_MEASURES]
+        "row_ord", *origin, "address", "property_type", *PROPERTY_KEY, *[f"raw_{m}" for m in RAW_MEASURES]
     )
-    slim["listing"] = firsts["listing"].select("row_ord", *batch, "listing_url", *LISTING_KEY, *STATUS_KEY)
+    slim["listing"] = firsts["listing"].select("row_ord", *origin, "listing_url", *LISTING_KEY, *STATUS_KEY)
     return assign_dense_ids_many(slim, "row_ord", ID_COLUMNS, starts)
 
 
@@ -168,14 +171,9 @@ def build_listing_model(
     existing: ListingModel | None = None,
     key_mode: str = CI_AI,
     area_source: str = "lot_size",
-    dense_ids: bool = True,
 ) -> ModelBuild:
     """Build (or extend) the five listing-model tables from ``model_records`` output.
 
-    Without ``dense_ids`` each row's id is the ``row_ord`` of its first record, which
-    rises in the same order. The tables are then one lazy plan that nothing is written
-    for, and a report reads only the columns and tables it needs.
-
     With ``existing`` the stored rows are kept unchanged and only keys not yet
     stored are added, numbered after the stored maximum id of each table.
     """
@@ -183,9 +181,7 @@ def build_listing_model(
 
     # Four first-record tables derive from the listing firsts; keeping them
     # for the numbering pass shuffles the input records only once.
-    listing_first = first_wins(records, LISTING_KEY)
-    if dense_ids:
-        listing_first = listing_first.persist(StorageLevel.MEMORY_AND_DISK)
+    listing_first = first_wins(records, LISTING_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     property_first = first_wins(listing_first, PROPERTY_KEY)
     city_first = first_wins(
         property_first.select("row_ord", "city", "state", "zipcode", *CITY_KEY), CITY_KEY
@@ -213,19 +209,11 @@ def build_listing_model(
         "property": _new_keys(property_first, stored.get("property"), PROPERTY_KEY),
         "listing": listing_candidates,
     }
-    if dense_ids:
-        try:
-            numbered = _number_new_keys(
-                new,
-                [c for c in ("batch_id",) if c in records.columns],
-                {name: start(name, col) for name, col in ID_COLUMNS.items()},
-            )
-        finally:
-            listing_first.unpersist()
-    elif existing is None:
-        numbered = {name: df.withColumn(ID_COLUMNS[name], F.col("row_ord")) for name, df in new.items()}
-    else:
-        raise ValueError("new keys of a stored model need dense ids")
+    origin = [c for c in ORIGIN if c in records.columns]
+    try:
+        numbered = _number_new_keys(new, origin, {name: start(name, col) for name, col in ID_COLUMNS.items()})
+    finally:
+        listing_first.unpersist()
 
     city_new = numbered["city"]
     city_cols = ["city_id", "city", "state", "zipcode"]
@@ -260,7 +248,7 @@ def build_listing_model(
         F.lit(None).cast("date").alias("list_date"),
         F.lit(None).cast("date").alias("close_date"),
         "row_ord",
-        *[c for c in ("batch_id",) if c in records.columns],
+        *origin,
     )
 
     added = ListingModel(
@@ -292,9 +280,44 @@ def build_listing_model(
     return ModelBuild(model=model, added=added, keyed=keyed, records=records, key_mode=key_mode)
 
 
-def listing_model_from_feed(
-    feed: DataFrame, key_mode: str = CI_AI, area_source: str = "lot_size", dense_ids: bool = True
-) -> ModelBuild:
+def listing_model_from_feed(feed: DataFrame, key_mode: str = CI_AI, area_source: str = "lot_size") -> ModelBuild:
     """Build the whole listing model from a raw feed DataFrame."""
+    return build_listing_model(model_records(feed, key_mode), key_mode=key_mode, area_source=area_source)
+
+
+def _spelled_keys(rows: DataFrame, keys: list[str], columns: list[str], id_col: str) -> DataFrame:
+    """One row per key: its first record's ``row_ord`` as id, and that record's spelling."""
+    spellings = rows.groupBy(*keys, *columns).agg(F.min("row_ord").alias("row_ord"))
+    firsts = spellings.groupBy(*keys).agg(F.min("row_ord").alias(id_col), F.min_by(F.struct(*columns), "row_ord").alias("_spelling"))
+    return firsts.select(id_col, *[F.col("_spelling")[c].alias(c) for c in columns], *keys)
+
+
+def report_model_from_feed(feed: DataFrame, key_mode: str = CI_AI, area_source: str = "lot_size") -> ModelBuild:
+    """The listing model for reports that show no ids.
+
+    One pass over the feed reduces it to the first record of each listing, which is written to
+    the shared folder. All tables are lazy plans over these rows, and only the status spellings
+    read the feed once more. A row's id is the ``row_ord`` of its first record, which rises in
+    the same order as the dense ids of a stored model.
+    """
     records = model_records(feed, key_mode)
-    return build_listing_model(records, key_mode=key_mode, area_source=area_source, dense_ids=dense_ids)
+    listing = first_wins(records, LISTING_KEY)
+    listing = listing.withColumn("property_id", F.min("row_ord").over(Window.partitionBy(*PROPERTY_KEY)))
+    listing = written(listing, "first-records")
+    home = listing.where("row_ord = property_id")
+    city = _spelled_keys(home, CITY_KEY, ["city", "state", "zipcode"], "city_id")
+    agent = _spelled_keys(listing, AGENT_KEY, ["listing_agent"], "agent_id")
+    status = _spelled_keys(records, STATUS_KEY, ["status"], "status_id")
+    model = ListingModel(
+        city=city.drop(*CITY_KEY),
+        agent=agent.drop(*AGENT_KEY),
+        status=status.drop(*STATUS_KEY),
+        property=home.join(city.select("city_id", *CITY_KEY), CITY_KEY).select(
+            "property_id", "address", "city_id", "property_type", *property_measures(area_source)
+        ),
+        listing=listing.join(agent.select("agent_id", *AGENT_KEY), AGENT_KEY)
+        .join(status.select("status_id", *STATUS_KEY), STATUS_KEY)
+        .select(F.col("row_ord").alias("listing_id"), "property_id", "agent_id", "status_id", "listing_url"),
+    )
+    keyed = {"city": city, "agent": agent, "status": status, "property_new": home, "listing_new": listing}
+    return ModelBuild(model=model, added=model, keyed=keyed, records=records, key_mode=key_mode)

@@ -47,7 +47,7 @@ valid AS (
     AND length(listing_agent) <= 100 AND length(status) <= 50 AND length(listing_url) <= 255
 ),
 rec AS (
-  SELECT row_ord, batch_id, address, city, state, zipcode,
+  SELECT row_ord, batch_id, received_at, address, city, state, zipcode,
     CASE WHEN regexp_full_match(trim(replace(replace(price, '$', ''), ',', ''), '{_WS}'), '{_NUMBER}')
       THEN TRY_CAST(trim(replace(replace(price, '$', ''), ',', ''), '{_WS}') AS DECIMAL(15,2)) END AS price,
     TRY_CAST(regexp_extract(bedrooms, '^([0-9]+)', 1) AS INTEGER) AS bedrooms,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatefold.operators import reports as R
-from estatefold.operators.listing_model import ListingModel, listing_model_from_feed
+from estatefold.operators.listing_model import ListingModel, listing_model_from_feed, report_model_from_feed
 from estatefold.sources.tables import read_feed
 
 
@@ -22,12 +22,12 @@ def feed_model(spark: SparkSession, data_dir: str) -> ListingModel:
 
 
 def report_model(spark: SparkSession, data_dir: str) -> ListingModel:
-    """The model as one lazy plan, for reports that show no ids."""
-    return listing_model_from_feed(read_feed(spark, data_dir), dense_ids=False).model
+    """The model over the feed's first records, for reports that show no ids."""
+    return report_model_from_feed(read_feed(spark, data_dir)).model
 
 
 def report_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide listing view as one lazy plan, for reports that show no ids."""
+    """The wide listing view over the feed's first records, for reports that show no ids."""
     return R.listing_wide(report_model(spark, data_dir))
 
 

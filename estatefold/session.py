@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,6 +36,17 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/estatefold/{purpose}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to a new shared folder and return it as read back.
+
+    What follows reads the columns it needs from there, also after the loss of an executor,
+    instead of computing the table again.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count (a number, or AQE's ``auto``)."""
     value = spark.conf.get("spark.sql.shuffle.partitions", "200")
