@@ -30,9 +30,9 @@ def strip_text(col: Column | str) -> Column:
     when the first or last character is white space.
     """
     c = F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(""))
-    spaces = list(WHITESPACE)
-    at_edge = F.substring(c, 1, 1).isin(spaces) | F.substring(c, -1, 1).isin(spaces)
-    return F.when(at_edge, F.trim(c, F.lit(WHITESPACE))).otherwise(c)
+    spaces = F.lit(WHITESPACE)
+    at_edge = F.contains(spaces, F.substring(c, 1, 1)) | F.contains(spaces, F.substring(c, -1, 1))
+    return F.when(at_edge, F.trim(c, spaces)).otherwise(c)
 
 
 def blank_to_unknown(col: Column | str, unknown: str = "Unknown") -> Column:
