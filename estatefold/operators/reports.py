@@ -14,6 +14,7 @@ case-insensitive regrouping and the spelling choice run on small tables.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -249,6 +250,26 @@ def property_agent_links(model: ListingModel) -> DataFrame:
     return model.listing.select("property_id", "agent_id")
 
 
+def dashboard_figures(model: ListingModel) -> DataFrame:
+    """The dashboard's six reports as one table: report, item, state ('' but for cities) and value."""
+    reports = {
+        "table_counts": (table_counts(model), "table_name", "cnt"),
+        "top_cities_by_price": (top_cities_by_price(model), "city", "avg_price"),
+        "listings_by_status": (listings_by_status(model), "status", "cnt"),
+        "properties_by_type": (properties_by_type(model), "property_type", "cnt"),
+        "days_on_market_by_status": (days_on_market_by_status(model), "status", "avg_dom"),
+        "price_by_bedrooms": (price_by_bedrooms(model), "bedrooms", "avg_price"),
+    }
+    parts = [
+        rows.select(
+            F.lit(name).alias("report"), F.col(item).cast("string").alias("item"),
+            (F.col("state") if "state" in rows.columns else F.lit("")).alias("state"), F.col(value).cast("double").alias("value"),
+        )
+        for name, (rows, item, value) in reports.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ----------------------------------------------------------------- wide grain
 
 
@@ -408,3 +429,20 @@ def price_histogram(wide: DataFrame, nbins: int = 20, prices: DataFrame | None =
         edge(F.col("_bin") + 1).alias("bin_end"),
         "cnt",
     ).orderBy("property_type", "bin_start")
+
+
+def price_by_area_band(wide: DataFrame, bands: int = 20) -> DataFrame:
+    """Listings and average price per band of stored area, on about ``bands`` round bands.
+
+    The width is 1, 2 or 5 times a power of ten. Bands without listings are absent.
+    """
+    sized = wide.where(F.col("area_sqft").isNotNull())
+    lo, hi = sized.agg(F.min("area_sqft"), F.max("area_sqft")).first()
+    width = 1 if lo is None else max(1, int(histogram_width(Decimal(lo), Decimal(hi), bands)))
+    band = F.floor(F.col("area_sqft") / width).cast("long") * width
+    return (
+        sized.groupBy(band.alias("band_start"))
+        .agg(F.count(F.lit(1)).alias("cnt"), mean_of(F.sum("price"), F.count("price")).alias("avg_price"))
+        .select("band_start", (F.col("band_start") + width).alias("band_end"), "cnt", "avg_price")
+        .orderBy("band_start")
+    )

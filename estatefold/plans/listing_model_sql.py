@@ -259,3 +259,13 @@ SELECT property_type, CAST(floor(price / w) * w AS DOUBLE) AS bin_start,
 FROM priced, width GROUP BY ALL""")
 
 PREVIEW_WIDE_ROWS_SQL = _wide_query("SELECT * FROM wide ORDER BY listing_id LIMIT 5")
+
+
+PRICE_BY_AREA_BAND_SQL = _wide_query(f"""
+, sized AS (SELECT * FROM wide WHERE area_sqft IS NOT NULL),
+width AS (
+  SELECT min(m * CAST(power(10, d) AS BIGINT)) AS w FROM (VALUES (1), (2), (5)) AS mm(m), range(0, 10) AS dd(d)
+  WHERE m * power(10, d) * 20 >= (SELECT max(area_sqft) - min(area_sqft) FROM sized)
+)
+SELECT area_sqft // w * w AS band_start, area_sqft // w * w + w AS band_end, count(*) AS cnt, {_mean('price')} AS avg_price
+FROM sized, width GROUP BY 1, 2 ORDER BY 1""")

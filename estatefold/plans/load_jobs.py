@@ -14,10 +14,11 @@ from estatefold.operators import loads as L
 from estatefold.operators.bridge_model import bridge_records, build_bridge_model
 from estatefold.operators.constraints import check_constraints as check_tables
 from estatefold.operators.listing_model import listing_model_from_feed
+from estatefold.operators.reports import dashboard_figures
 from estatefold.schemas import BRIDGE_MODEL_TABLES, LISTING_MODEL_TABLES
 from estatefold.session import fresh_dir
 from estatefold.sources.store import ModelStore
-from estatefold.sources.tables import read_feed, read_status_codes
+from estatefold.sources.tables import read_feed, read_status_codes, read_table
 
 ADDED_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("rows_added", T.LongType())]
@@ -110,3 +111,28 @@ def load_quarantine(spark: SparkSession, data_dir: str, store_root: str | None =
     store = _store(spark, store_root, "listing-model")
     L.load_listing_model(store, read_feed(spark, data_dir))
     return store.quarantine()
+
+
+def load_export_files(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load all CSV and JSON export files into the listing-model store; what became of each file."""
+    store = _store(spark, store_root, "export-model")
+    return L.load_exports(store, read_table(spark, data_dir, "feed_csv_lines"), read_table(spark, data_dir, "feed_json_docs"))
+
+
+def refresh_dashboard(
+    spark: SparkSession, data_dir: str, batch: int | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Append ``batch`` (default: the last one) to the stored model; each dashboard figure before and after.
+
+    A new store first gets all earlier batches. Figures come from the stored tables alone. A
+    commit never changes earlier files, so the state before the load stays readable.
+    """
+    feed = read_feed(spark, data_dir)
+    b = _last_batch(feed) if batch is None else batch
+    store = _store(spark, store_root, "dashboard-model")
+    if not store.commits():
+        L.load_listing_model(store, feed.where(F.col("batch_id") < b), tag=f"until-{b - 1}")
+    before = dashboard_figures(L.stored_listing_model(store)).withColumnRenamed("value", "before")
+    L.load_listing_model(store, feed.where(F.col("batch_id") == b), tag=f"batch-{b}")
+    after = dashboard_figures(L.stored_listing_model(store)).withColumnRenamed("value", "after")
+    return before.join(after, ["report", "item", "state"], "full")

@@ -55,3 +55,7 @@ months AS (
 )
 SELECT state, m.month, m.new_listings, m.avg_price, 100 * (m.avg_price / nullif(b.avg_price, 0) - 1) AS change_pct
 FROM months m JOIN spelled USING (ks) LEFT JOIN months b ON b.ks = m.ks AND b.month = m.month - INTERVAL 1 MONTH"""
+
+STATUS_COUNT_LOG_SQL = f"""{MODEL_SQL},
+gains AS (SELECT l.batch_id, s.status, count(*) AS added FROM listing l JOIN status s USING (status_id) GROUP BY ALL)
+SELECT batch_id, status, added, CAST(sum(added) OVER (PARTITION BY status ORDER BY batch_id) AS BIGINT) AS cnt FROM gains"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatefold.operators import reports as R
 from estatefold.operators.listing_model import ListingModel, listing_model_from_feed, report_model_from_feed
+from estatefold.session import written
 from estatefold.sources.tables import read_feed
 
 
@@ -180,6 +181,11 @@ def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.price_histogram(R.listing_wide(model), prices=model.property)
 
 
+def price_by_area_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings and average price per band of stored area."""
+    return R.price_by_area_band(written(report_view(spark, data_dir).select("area_sqft", "price"), "areas"))
+
+
 def preview_wide_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first n wide-view rows in listing order, as a quick look at the dashboard data."""
     return wide_view(spark, data_dir).orderBy("listing_id").limit(n)

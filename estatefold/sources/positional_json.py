@@ -8,6 +8,8 @@ valid JSON array, so any number of records can be exported in order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +32,15 @@ def parse_positional_json(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     Records: file_name, position (0-based index in the outer array) and the 16
     fields as text, JSON null read as ''. Quarantine: file_name, position
     (NULL for a whole file) and reason, for bodies that are not one JSON array
-    and for records that are not arrays of 16. A body is read as the value of an
-    object, so text after the array makes it invalid; elements are parsed one by
-    one, so a stray one costs no other record.
+    and for records that are not arrays of 16. A body is read as the first of two
+    elements, of which the second is a word that no body knows: missing or surplus
+    brackets and text after the array leave something else in its place. Records are
+    parsed one by one, so a stray element costs no other record.
     """
-    wrapped = F.from_json(F.concat(F.lit('{"r":'), "body", F.lit("}")), "r array<string>", _STRICT_JSON)
-    parsed = docs.select("file_name", F.transform(wrapped["r"], _parse_record).alias("_records"))
+    word = uuid.uuid4().hex
+    pair = F.from_json(F.concat(F.lit("["), "body", F.lit(f',["{word}"]]')), "array<array<string>>", _STRICT_JSON)
+    whole = (F.size(pair) == 2) & (F.get(F.get(pair, F.lit(1)), F.lit(0)) == word)
+    parsed = docs.select("file_name", F.transform(F.when(whole, F.get(pair, F.lit(0))), _parse_record).alias("_records"))
     bad_files = parsed.where(F.col("_records").isNull()).select(
         "file_name",
         F.lit(None).cast("long").alias("position"),

@@ -16,16 +16,19 @@ folder, so a stopped job restarts where it left off:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from estatefold.functions.text import CI_AI
 from estatefold.operators.feed_profile import batch_day
+from estatefold.operators.listing_model import ModelBuild
 from estatefold.operators.loads import load_listing_model, stored_listing_model
 from estatefold.operators.reports import listings_by_status
-from estatefold.schemas import LISTING_MODEL_TABLES
-from estatefold.session import path_exists
+from estatefold.session import folder_names, path_exists
 from estatefold.sources.store import ModelStore
 
 
@@ -79,10 +82,9 @@ def start_model_stream(
     spark = stream.sparkSession
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{store_root}/arrivals")
         _load_batches(spark, store_root, key_mode, batch)
         if compact_every and epoch_id % compact_every == compact_every - 1:
-            ModelStore(spark, store_root).compact(list(LISTING_MODEL_TABLES))
+            ModelStore(spark, store_root).compact()
         if counts_dir:
             _write_counts(spark, store_root, counts_dir, epoch_id)
 
@@ -90,20 +92,50 @@ def start_model_stream(
 
 
 def _load_batches(spark: SparkSession, store_root: str, key_mode: str, batch: DataFrame | None = None) -> None:
-    """Load the arrived batches that are complete: all but the newest, or all without ``batch``.
+    """Load the delivery batches that are complete: all but the newest, or all without ``batch``.
 
-    Records of ``batch`` that belong to batches loaded before are loaded with them.
+    Records of the newest one are added to a folder of their own until a later batch arrives.
     """
-    store = ModelStore(spark, store_root)
+    store, waiting = ModelStore(spark, store_root), f"{store_root}/arrivals"
     loaded = max((int(c.tag.removeprefix("until-")) for c in store.commits() if c.tag.startswith("until-")), default=-1)
-    arrived = spark.read.parquet(f"{store_root}/arrivals")
-    newest = arrived.agg(F.max("batch_id")).first()[0]
-    until = -1 if newest is None else int(newest) - (batch is not None)
-    due = arrived.where(F.col("batch_id").between(loaded + 1, until))
+    kept = [int(name.removeprefix("batch=")) for name in folder_names(spark, waiting)]
+    newest = max([loaded, *kept])
+    if batch is not None:
+        newest = max(newest, batch.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0])
+        if newest > loaded:
+            batch.where(F.col("batch_id") == newest).write.mode("append").parquet(f"{waiting}/batch={newest}")
+    until = newest if batch is None else newest - 1
+    parts = [spark.read.parquet(f"{waiting}/batch={b}") for b in sorted(kept) if loaded < b <= until]
     if batch is not None:
-        due = due.unionByName(batch.where(F.col("batch_id") <= loaded))
-    if not due.isEmpty():
-        load_listing_model(store, due, key_mode=key_mode, tag=f"until-{max(until, loaded)}")
+        parts.append(batch.where(F.col("batch_id") <= max(until, loaded)))
+    due = reduce(DataFrame.unionByName, parts) if parts else None
+    if due is not None and not due.isEmpty():
+        load_listing_model(
+            store, due, key_mode=key_mode, tag=f"until-{max(until, loaded)}", details=lambda build: {"status_log": _status_gains(store, build)}
+        )
+
+
+STATUS_LOG = "batch_id long, status string, added long, cnt long"
+
+
+def _status_gains(store: ModelStore, build: ModelBuild) -> DataFrame:
+    """Listings per status that each newly loaded delivery batch added, and how many there are by then."""
+    gains = build.keyed["listing_new"].groupBy("batch_id", "status_id").agg(F.count(F.lit(1)).alias("added"))
+    gains = gains.join(build.keyed["status"].select("status_id", "status"), "status_id")
+    before = store.table("status_log", StructType.fromDDL(STATUS_LOG)).groupBy("status").agg(F.sum("added").alias("before"))
+    so_far = F.sum("added").over(Window.partitionBy("status").orderBy("batch_id"))
+    return gains.join(before, "status", "left").select(
+        "batch_id", "status", "added", (F.coalesce("before", F.lit(0)) + so_far).alias("cnt")
+    )
+
+
+def status_count_log(spark: SparkSession, store_root: str) -> DataFrame:
+    """The log of a model stream: per delivery batch and status that gained listings, how many and the new total.
+
+    A batch is logged in the commit that loads it, once it is complete, so the log is the same
+    however the stream is split, stopped and started again.
+    """
+    return ModelStore(spark, store_root).table("status_log", StructType.fromDDL(STATUS_LOG))
 
 
 def _write_counts(spark: SparkSession, store_root: str, counts_dir: str, epoch_id: int) -> None:

@@ -179,3 +179,13 @@ def test_positional_json_is_strict_and_keeps_good_records(spark):
     assert sorted((r.file_name, r.position) for r in records.collect()) == [("good", 0), ("stray", 0), ("stray", 4)]
     bad = {(r.file_name, r.position) for r in quarantine.collect()}
     assert bad == {("trailing", None), ("two", None), ("single-quotes", None), ("object", None), ("stray", 1), ("stray", 2), ("stray", 3)}
+
+
+def test_bodies_that_are_not_one_json_array_give_no_records(spark):
+    """Invented bodies, deliberately corrupted: each holds a whole record, but is not valid JSON."""
+    record = json.dumps([["v"] * 16])
+    broken = [record + "}", record + "} junk", record + ', "x": 1', record + ", []", record + "]", record[:-1], "[" + record, record + " x", "", "{}", "null"]
+    docs = spark.createDataFrame([(f"{i}.json", body) for i, body in enumerate([*broken, record, f" {record}\n", "[]"])], "file_name string, body string")
+    records, quarantine = parse_positional_json(docs)
+    assert sorted(r.file_name for r in records.collect()) == [f"{len(broken)}.json", f"{len(broken) + 1}.json"]
+    assert {r.file_name for r in quarantine.collect() if r.position is None} == {f"{i}.json" for i in range(len(broken))}

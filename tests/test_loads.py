@@ -130,7 +130,7 @@ def test_compaction_keeps_tables_and_later_loads(spark, sf_small):
     for lo, hi in [(0, 100), (100, 200), (200, 300)]:
         L.load_listing_model(store, feed.where((F.col("batch_id") > lo) & (F.col("batch_id") <= hi)))
     before = {n: _rows(store.table(n)) for n in LISTING_MODEL_TABLES}
-    store.compact(list(LISTING_MODEL_TABLES))
+    store.compact()
     assert {n: _rows(store.table(n)) for n in LISTING_MODEL_TABLES} == before
     assert len(store.live_commits()) == 1
     L.load_listing_model(store, feed.where("batch_id > 300"))

@@ -38,6 +38,7 @@ CASES = [
     (M.wide_price_by_bedrooms, S.WIDE_PRICE_BY_BEDROOMS_SQL, True),
     (M.price_vs_area, S.PRICE_VS_AREA_SQL, False),
     (M.price_histogram, S.PRICE_HISTOGRAM_SQL, False),
+    (M.price_by_area_band, S.PRICE_BY_AREA_BAND_SQL, True),
     (M.preview_wide_rows, S.PREVIEW_WIDE_ROWS_SQL, True),
 ]
 

@@ -11,7 +11,9 @@ from estatefold.operators.reports import listings_by_status
 from estatefold.schemas import LISTING_MODEL_TABLES
 from estatefold.sources.store import ModelStore
 from estatefold.sources.tables import read_feed
+from estatefold.plans.market_sql import STATUS_COUNT_LOG_SQL
 from estatefold.streaming import feed_stream as S
+from tests.oracle import assert_same_rows
 
 
 def _arrivals(spark, feed, folder, cuts, first=0):
@@ -42,6 +44,7 @@ def test_model_stream_restarts_and_matches_batch_load(spark, sf_small):
     for name in LISTING_MODEL_TABLES:
         assert _rows(store.table(name)) == _rows(getattr(full, name)), name
     assert _rows(S.store_listings_by_status(spark, store_root)) == _rows(listings_by_status(full))
+    assert_same_rows(S.status_count_log(spark, store_root), sf_small, STATUS_COUNT_LOG_SQL)
 
 
 def _records(spark, feed, rows):
