@@ -31,6 +31,8 @@ LEAST_LEFT = 0.25
 """Share of a document's characters below which what is left of it is a fragment."""
 BANDS = 12
 ROWS = 3
+KEYS_AT_ONCE = 4
+"""Bands searched in one step."""
 RUN_BYTES = 1 << 18
 """Lines hashed at once: what this takes stays in the processor's cache."""
 
@@ -212,7 +214,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     lines = work.write(texts.mapInArrow(_places, "doc_id long, line int, id long, size long, keys array<long>, bits binary"), "lines")
     items = lines.where("keys is not null").select("id", "size", "keys", "bits")
-    groups = similar_groups(items, texts.mapInArrow(_line_texts, "id long, text string"), line_sets, percent, work, mostly_shared=False)
+    groups = similar_groups(items, texts.mapInArrow(_line_texts, "id long, text string"), line_sets, percent, work, mostly_shared=False, keys_at_once=KEYS_AT_ONCE)
     firsts = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("copies"))
     firsts = firsts.join(groups.withColumnRenamed("node", "id"), "id", "left").where("copies > 1 or component is not null")
     firsts = work.write(firsts.select("id", "first", F.coalesce("component", "id").alias("component")), "firsts")

@@ -18,6 +18,7 @@ too large for a task are cut into blocks, and every pair of blocks is compared.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -174,22 +175,8 @@ def _block_pairs(blocks: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), blocks - 1), lambda i: F.struct(F.least(i, own), F.greatest(i, own)))
 
 
-def similar_groups(
-    items: DataFrame,
-    texts: DataFrame,
-    sets_of: Callable[[pa.Array], list[np.ndarray]],
-    percent: int,
-    work: Workspace,
-    mostly_shared: bool = True,
-) -> DataFrame:
-    """Label items that chains of similar items connect.
-
-    ``items`` has id long, size long (of the set), keys array<long> without repeats and
-    bits binary (see ``bitmap``), and may repeat an item; ``texts`` has id and text, from which ``sets_of`` makes the
-    sorted sets again. ``mostly_shared`` says that similar items share more than half of their
-    keys, which spares comparisons over common ones. Items without keys are similar to none. Returns (node, component), the
-    smallest id of each group, for the items that are similar to at least one other.
-    """
+def _loose_pairs(items: DataFrame, percent: int, work: Workspace, mostly_shared: bool) -> DataFrame:
+    """Pairs (u, v) that join items which share a key and, by the bounds, may be similar."""
     posts = items.select("id", F.explode("keys").alias("key"))
     holders = posts.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("id").alias("least"), F.max("id").alias("most"))
     shared = work.write(holders.where("least < most").select("key", "holders"), "shared-keys")
@@ -210,7 +197,37 @@ def similar_groups(
         .select(F.xxhash64("post.key", "band", "pair").alias("tile"), "id", "size", "bits")
         .repartition("tile").sortWithinPartitions("tile", "size")
     )
-    loose = components(tiles.mapInArrow(_loose_edges(percent), "u long, v long"), work)
+    pairs = work.write(tiles.mapInArrow(_loose_edges(percent), "u long, v long"), "loose-pairs")
+    work.drop(shared)
+    return pairs
+
+
+def similar_groups(
+    items: DataFrame,
+    texts: DataFrame,
+    sets_of: Callable[[pa.Array], list[np.ndarray]],
+    percent: int,
+    work: Workspace,
+    mostly_shared: bool = True,
+    keys_at_once: int | None = None,
+) -> DataFrame:
+    """Label items that chains of similar items connect.
+
+    ``items`` has id long, size long (of the set), keys array<long> without repeats and
+    bits binary (see ``bitmap``), and may repeat an item; ``texts`` has id and text, from which ``sets_of`` makes the
+    sorted sets again. ``mostly_shared`` says that similar items share more than half of their
+    keys, which spares comparisons over common ones. With ``keys_at_once`` the keys are searched
+    in steps of so many, which takes less disk space at a time. Items without keys are similar to none. Returns (node, component), the
+    smallest id of each group, for the items that are similar to at least one other.
+    """
+    steps = [items]
+    if keys_at_once:
+        most = items.agg(F.coalesce(F.max(F.size("keys")), F.lit(0))).first()[0]
+        steps = [
+            items.withColumn("keys", F.slice("keys", first, keys_at_once)) for first in range(1, max(most, 1) + 1, keys_at_once)
+        ]
+    found = [_loose_pairs(step, percent, work, mostly_shared) for step in steps]
+    loose = components(reduce(DataFrame.unionByName, found), work)
 
     sizes = items.select(F.col("id").alias("node"), "size")
     blocks = loose.join(sizes, "node").groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_ELEMENTS).cast("int").alias("blocks"))
@@ -221,5 +238,5 @@ def similar_groups(
     )
     edges = members.groupBy("component", "pair").applyInArrow(_exact_edges(percent, sets_of), "u long, v long")
     exact = components(edges, work)
-    work.drop(shared, loose)
+    work.drop(loose, *found)
     return exact

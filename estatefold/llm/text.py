@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 """Text handled at once: bounds a task's memory, whatever the size of an Arrow batch."""
 
 IS_SPACE = np.zeros(256, bool)
