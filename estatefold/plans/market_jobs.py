@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatefold.operators import homes as H
 from estatefold.operators import market as M
-from estatefold.operators.listing_model import listing_model_from_feed, report_model_from_feed
+from estatefold.operators.listing_model import listing_model_from_feed, model_records, report_model_from_feed
 from estatefold.session import fresh_dir, written
 from estatefold.sources.store import ModelStore
 from estatefold.sources.tables import read_feed
@@ -38,3 +38,8 @@ def price_against_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_market_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """New listings and average price per state and month."""
     return M.monthly_market_trend(report_model_from_feed(read_feed(spark, data_dir)))
+
+
+def same_home_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly index of home prices, each home compared only with itself."""
+    return M.same_home_price_index(model_records(read_feed(spark, data_dir)))

@@ -59,3 +59,12 @@ FROM months m JOIN spelled USING (ks) LEFT JOIN months b ON b.ks = m.ks AND b.mo
 STATUS_COUNT_LOG_SQL = f"""{MODEL_SQL},
 gains AS (SELECT l.batch_id, s.status, count(*) AS added FROM listing l JOIN status s USING (status_id) GROUP BY ALL)
 SELECT batch_id, status, added, CAST(sum(added) OVER (PARTITION BY status ORDER BY batch_id) AS BIGINT) AS cnt FROM gains"""
+
+# The pairs that the price index of equal homes is fitted to: month, later month, log price change.
+SAME_HOME_PAIRS_SQL = f"""{MODEL_SQL},
+monthly AS (
+  SELECT ka, kc, ks, kz, CAST(date_trunc('month', received_at) AS DATE) AS month, CAST(last(price ORDER BY received_at, row_ord) AS DOUBLE) AS price
+  FROM rec WHERE price > 0 GROUP BY ALL
+)
+SELECT month, lead(month) OVER w AS later, ln(lead(price) OVER w / price) AS change
+FROM monthly WINDOW w AS (PARTITION BY ka, kc, ks, kz ORDER BY month)"""

@@ -7,17 +7,18 @@ import statistics
 import tempfile
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from estatefold.operators.homes import merged_tables, property_history, split_homes
-from estatefold.operators.listing_model import listing_model_from_feed, report_model_from_feed
-from estatefold.operators.market import monthly_market_trend, price_against_comparables
+from estatefold.operators.listing_model import listing_model_from_feed, model_records, report_model_from_feed
+from estatefold.operators.market import monthly_market_trend, price_against_comparables, same_home_price_index
 from estatefold.plans import market_jobs as J
 from estatefold.plans import market_sql as S
 from estatefold.schemas import FEED_TEXT_COLUMNS
 from estatefold.sources.store import ModelStore
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = [
     (J.merge_split_properties, S.MERGE_SPLIT_PROPERTIES_SQL),
@@ -114,3 +115,32 @@ def test_months_without_listings_leave_the_next_change_empty(spark):
     assert [(r.month.month, r.avg_price, r.change_pct) for r in found] == [
         (1, 100, None), (2, 150, 50), (4, 300, None), (5, None, None), (6, 10, None), (7, 0, -100), (8, 5, None)
     ]
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_price_index_is_the_least_squares_fit_to_all_pairs(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    found = {r.month: r for r in J.same_home_price_index(spark, data_dir).collect()}
+    steps = duckdb_rows(data_dir, S.SAME_HOME_PAIRS_SQL)[1]
+    months, pairs = sorted({m for m, *_ in steps}), [s for s in steps if s[1]]
+    assert sorted(found) == months
+    sides = [m for earlier, later, _ in pairs for m in (earlier, later)]
+    assert {m: r.pairs for m, r in found.items()} == {m: sides.count(m) for m in months}
+    design = np.array([[(m == later) - (m == earlier) for m in months] for earlier, later, _ in pairs], float).reshape(-1, len(months))
+    fit = np.linalg.lstsq(design, np.array([change for *_, change in pairs]), rcond=None)[0]
+    base = max(months, key=lambda m: (sides.count(m), -months.index(m)))
+    for month, level in zip(months, fit):
+        if found[month].price_index is not None:
+            assert np.isclose(found[month].price_index, 100 * np.exp(level - fit[months.index(base)]))
+
+
+def test_price_index_spans_gaps_and_leaves_unlinked_months_empty(spark):
+    seen = lambda address, month, price, day=3: dict(address=address, price=price, received_at=datetime(2025, month, day))
+    feed = _feed(spark, [
+        seen("1 Elm", 1, "$50"), seen("1 ELM", 1, "$100", 9), seen("1 Elm", 1, "ask", 20), seen("1 Elm", 2, "$110"), seen("1 Elm", 5, "$220"),
+        seen("2 Oak", 1, "$10"), seen("2 Oak", 2, "0"), seen("2 Oak", 2, "$11"), seen("3 Fir", 3, "$7"), seen("3 Fir", 4, "$14"), seen("4 Ash", 6, "$1"),
+    ])
+    found = same_home_price_index(model_records(feed)).orderBy("month").collect()
+    index = [(r.month.month, r.pairs, r.price_index and round(r.price_index, 6)) for r in found]
+    assert index == [(1, 2, round(100 / 1.1, 6)), (2, 3, 100), (3, 1, None), (4, 1, None), (5, 1, 200), (6, 0, None)]
+    assert same_home_price_index(model_records(feed.limit(0))).count() == 0
