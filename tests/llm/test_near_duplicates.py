@@ -5,12 +5,15 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from estatefold.llm.components import UnionFind
 from estatefold.llm.line_dedup import dedup_lines, drop_repeated_lines
 from estatefold.llm.ngram_jaccard import first_documents, near_duplicate_documents
+from estatefold.llm.similar import Tile, bitmap, bitmap_width, loose_pairs
 
 SCHEMA = "doc_id long, text string, component_id string, row string"
 
@@ -42,6 +45,26 @@ def _similar(a: set, b: set) -> bool:
     return 100 * len(a & b) >= 75 * len(a | b) and bool(a)
 
 
+def test_pairs_of_a_tile_connect_all_that_their_bitmaps_allow():
+    rng = np.random.default_rng(1)
+    pool = rng.integers(0, 1 << 63, 400, dtype=np.uint64)
+    base = [rng.choice(pool, size, replace=False) for size in (8, 40, 60, 90, 190)]
+    rows = []
+    for _ in range(150):
+        elements = base[rng.integers(5)]
+        elements = elements[: max(5, int(len(elements) * rng.choice([0.5, 0.7, 0.9, 1])))]
+        rows.append((int(rng.integers(4)), len(elements), bitmap(elements, bitmap_width(len(elements)))))
+    rows.sort(key=lambda row: row[:2])
+    tiles, sizes, bits = zip(*rows)
+    expected, found = UnionFind(), UnionFind()
+    for x, y in combinations(range(len(rows)), 2):
+        if tiles[x] == tiles[y] and Tile(75, [sizes[x], sizes[y]], [bits[x], bits[y]]).similar(0, [1]):
+            expected.join(x, y)
+    for x, y in zip(*loose_pairs(75, np.array(tiles), np.array(sizes), pa.array(bits, pa.large_binary()))):
+        found.join(int(x), int(y))
+    assert [found.root(x) for x in range(len(rows))] == [expected.root(x) for x in range(len(rows))]
+
+
 def test_documents_equal_brute_force(spark, texts):
     def shingles(text):
         found = (text or "").lower().split()
