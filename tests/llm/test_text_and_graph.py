@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from estatefold.llm import components as graph
 from estatefold.llm.components import UnionFind, components
 from estatefold.llm.text import shingle_sets, slices, words
 from estatefold.llm.workspace import Workspace
@@ -44,7 +46,9 @@ def test_long_words_and_slices():
     assert [s.num_rows for s in slices(batch, "text", 10)] == [1, 2, 1] or sum(s.num_rows for s in slices(batch, "text", 10)) == 4
 
 
-def test_components_equal_union_find(spark):
+@pytest.mark.parametrize("few_edges", [0, 30, graph.FEW_EDGES])
+def test_components_equal_union_find(spark, monkeypatch, few_edges):
+    monkeypatch.setattr(graph, "FEW_EDGES", few_edges)
     draw = random.Random(5)
     edges = [(draw.randrange(200), draw.randrange(200)) for _ in range(120)]
     edges += [(1000 + i, 1001 + i) for i in range(40)] + [(5000 + i, 6000) for i in range(100)] + [(7, 7), (1, 2), (2, 1)]
