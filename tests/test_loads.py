@@ -12,6 +12,7 @@ from estatefold.operators.constraints import ConstraintViolation, check_constrai
 from estatefold.operators.listing_model import listing_model_from_feed
 from estatefold.plans import load_jobs
 from estatefold.schemas import LISTING_MODEL_TABLES
+from estatefold.session import together
 from estatefold.sources.store import ModelStore
 from estatefold.sources.tables import read_feed
 
@@ -149,3 +150,22 @@ def test_held_back_records_are_stored_once(spark, sf_small):
     for _ in range(2):
         L.load_listing_model(store, feed)
         assert [(r.row_ord, r.over_length) for r in store.quarantine().collect()] == [(-1, "address,listing_agent")]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_new_rows_are_computed_once(spark, sf_small):
+    # Checks, writes and reports read the large tables again: that must not repeat joins or sorts.
+    model = listing_model_from_feed(read_feed(spark, sf_small)).model
+    for table in (model.property, model.listing):
+        assert "Exchange" not in _plan(table) and "Join" not in _plan(table)
+    # All counts of a table come from one query.
+    assert "Subquery" not in _plan(check_constraints(model.tables()))
+
+
+def test_jobs_run_together_keep_their_order_and_raise_errors():
+    assert together([lambda: 1, lambda: 2]) == [1, 2]
+    with pytest.raises(ZeroDivisionError):
+        together([lambda: 1, lambda: 1 // 0])
