@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,6 @@ from estatefold.functions.parse import (
     parse_whole_int,
 )
 from estatefold.functions.text import strip_text
-from estatefold.operators.cleaning import distinct_records
 from estatefold.schemas import FEED_TEXT_COLUMNS
 
 # The parser whose NULL marks a non-blank value as unparsable, per column.
@@ -31,30 +32,25 @@ _PARSERS = {
 def feed_quality_profile(feed: DataFrame) -> DataFrame:
     """One row per raw text column: records, nulls, blanks, unparsable.
 
-    Each record is first reduced to one-byte flags per check (a narrow projection);
-    only those compact rows are shuffled to drop re-delivered copies, and one
-    aggregation sums every counter before ``stack`` turns them into 16 rows.
+    A record's checks are the bits of one number, so only row_ord and that number are
+    shuffled and held in memory to drop re-delivered copies. One aggregation counts every
+    bit before ``stack`` turns the counts into 16 rows.
     """
-    flags: list[Column] = []
-    names: list[str] = []
+    checks: dict[str, Column] = {}
     for c in FEED_TEXT_COLUMNS:
         raw = F.col(c)
         stripped = strip_text(c)
-        checks = {
-            "nulls": raw.isNull(),
-            "blanks": raw.isNotNull() & (stripped == F.lit("")),
-        }
+        checks[f"{c}__nulls"] = raw.isNull()
+        checks[f"{c}__blanks"] = raw.isNotNull() & (stripped == F.lit(""))
         if c in _PARSERS:
-            checks["unparsable"] = (stripped != F.lit("")) & _PARSERS[c](stripped).isNull()
-        for kind, cond in checks.items():
-            name = f"{c}__{kind}"
-            flags.append(cond.cast("tinyint").alias(name))
-            names.append(name)
-    per_record = distinct_records(feed.select("row_ord", *flags))
-    sums = [F.count(F.lit(1)).alias("records")] + [
-        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names
-    ]
-    totals = per_record.agg(*sums)
+            checks[f"{c}__unparsable"] = (stripped != F.lit("")) & _PARSERS[c](stripped).isNull()
+    bits = [F.when(cond, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, cond in enumerate(checks.values())]
+    flags = reduce(Column.bitwiseOR, bits)
+    per_record = feed.select("row_ord", flags.alias("flags")).groupBy("row_ord").agg(F.max("flags").alias("flags"))
+    totals = per_record.agg(
+        F.count(F.lit(1)).alias("records"),
+        *[F.count_if(F.getbit("flags", F.lit(i)) == 1).alias(name) for i, name in enumerate(checks)],
+    )
     for c in FEED_TEXT_COLUMNS:
         if c not in _PARSERS:
             totals = totals.withColumn(f"{c}__unparsable", F.lit(None).cast("long"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +82,14 @@ def test_histogram_width_rule(lo, hi, width):
     from decimal import Decimal
 
     assert R.histogram_width(Decimal(lo), Decimal(hi)) == Decimal(width)
+
+
+def _shuffles(df, capsys) -> list[tuple[int, str]]:
+    """Columns and hashed keys of each shuffle by key in the plan."""
+    df.explain("formatted")
+    found = re.findall(r"Exchange\nInput \[(\d+)\].*\nArguments: hashpartitioning\((.*), \d+\)", capsys.readouterr().out)
+    return [(int(columns), keys) for columns, keys in found]
+
+
+def test_quality_profile_shuffles_one_number_per_record(spark, sf_small, capsys):
+    assert [columns for columns, _ in _shuffles(cleaning_jobs.feed_quality_profile(spark, sf_small), capsys)] == [2]
