@@ -23,9 +23,14 @@ from estatefold.schemas import FIRST_BATCH_DAY
 
 
 def conflicting_duplicates(build: ModelBuild) -> DataFrame:
-    """Properties whose records disagree on price, status or agent, with value counts."""
+    """Properties whose records disagree on price, status or agent, with value counts.
+
+    The records are shuffled once, by property. Only one row per different set of values is
+    shuffled again to count them.
+    """
     price = parse_price(strip_text("raw_price")).alias("price")
-    alike = build.records.groupBy(*PROPERTY_KEY, price, *STATUS_KEY, *AGENT_KEY).agg(F.count_distinct("row_ord").alias("records"))
+    records = build.records.select(*PROPERTY_KEY, price, *STATUS_KEY, *AGENT_KEY, "row_ord").repartition(*PROPERTY_KEY)
+    alike = records.groupBy(*PROPERTY_KEY, "price", *STATUS_KEY, *AGENT_KEY).agg(F.count_distinct("row_ord").alias("records"))
     per_key = alike.groupBy(*PROPERTY_KEY).agg(
         F.sum("records").alias("records"),
         F.count_distinct("price").alias("prices"),

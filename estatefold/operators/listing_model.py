@@ -49,16 +49,16 @@ ORIGIN = ["batch_id", "received_at"]
 
 @dataclass
 class ListingModel:
-    """The five listing-model tables as DataFrames."""
+    """The five listing-model tables as DataFrames; None for those that were not built."""
 
     city: DataFrame
-    agent: DataFrame
-    status: DataFrame
+    agent: DataFrame | None
+    status: DataFrame | None
     property: DataFrame
-    listing: DataFrame
+    listing: DataFrame | None
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in LISTING_MODEL_TABLES}
+        return {name: getattr(self, name) for name in LISTING_MODEL_TABLES if getattr(self, name) is not None}
 
 
 @dataclass
@@ -285,6 +285,34 @@ def listing_model_from_feed(feed: DataFrame, key_mode: str = CI_AI, area_source:
     return build_listing_model(model_records(feed, key_mode), key_mode=key_mode, area_source=area_source)
 
 
+def properties_from_feed(
+    feed: DataFrame, key_mode: str = CI_AI, area_source: str = "lot_size", statuses: bool = False
+) -> ModelBuild:
+    """The property and city tables alone, for results that show no listings.
+
+    Rows and ids are those of the whole model. ``statuses`` adds the status table, which takes
+    one more pass over the feed.
+    """
+    records = model_records(feed, key_mode)
+    home = written(first_wins(records, PROPERTY_KEY), "first-records")
+    new = {"city": _spelled_keys(home, CITY_KEY, ["city", "state", "zipcode"], "row_ord"), "property": home.select("row_ord")}
+    if statuses:
+        new["status"] = _spelled_keys(records, STATUS_KEY, ["status"], "row_ord")
+    numbered = assign_dense_ids_many(new, "row_ord", ID_COLUMNS)
+    keyed_property = home.join(numbered["property"], "row_ord")
+    model = ListingModel(
+        city=numbered["city"].select(*TABLE_SCHEMAS["city"].fieldNames()),
+        agent=None,
+        status=numbered["status"].select(*TABLE_SCHEMAS["status"].fieldNames()) if statuses else None,
+        property=keyed_property.join(numbered["city"].select("city_id", *CITY_KEY), CITY_KEY)
+        .select("*", *property_measures(area_source))
+        .select(*TABLE_SCHEMAS["property"].fieldNames()),
+        listing=None,
+    )
+    keyed = numbered | {"property": keyed_property.select("property_id", *PROPERTY_KEY)}
+    return ModelBuild(model=model, added=model, keyed=keyed, records=records, key_mode=key_mode)
+
+
 def report_model_from_feed(feed: DataFrame, key_mode: str = CI_AI, area_source: str = "lot_size") -> ModelBuild:
     """The listing model for reports that show no ids.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatefold.operators import approx as A
 from estatefold.operators import feed_profile as P
-from estatefold.operators.listing_model import ModelBuild, listing_model_from_feed, report_model_from_feed
+from estatefold.operators.listing_model import ModelBuild, listing_model_from_feed, properties_from_feed, report_model_from_feed
 from estatefold.sources.tables import read_feed
 
 
@@ -22,7 +22,7 @@ def report_build(spark: SparkSession, data_dir: str) -> ModelBuild:
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Properties whose repeated records disagree on price, status or agent."""
-    return P.conflicting_duplicates(feed_build(spark, data_dir))
+    return P.conflicting_duplicates(properties_from_feed(read_feed(spark, data_dir)))
 
 
 def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from estatefold.operators import reports as R
-from estatefold.operators.listing_model import listing_model_from_feed
+from estatefold.operators.feed_profile import conflicting_duplicates
+from estatefold.operators.listing_model import listing_model_from_feed, properties_from_feed
 from estatefold.plans import bridge_jobs, cleaning_jobs, model_reports, profile_jobs
 from estatefold.sources.tables import read_feed
 
@@ -93,3 +94,18 @@ def _shuffles(df, capsys) -> list[tuple[int, str]]:
 
 def test_quality_profile_shuffles_one_number_per_record(spark, sf_small, capsys):
     assert [columns for columns, _ in _shuffles(cleaning_jobs.feed_quality_profile(spark, sf_small), capsys)] == [2]
+
+
+def test_conflicting_duplicates_shuffle_the_records_once(spark, sf_small, capsys):
+    build = properties_from_feed(read_feed(spark, sf_small))
+    shuffles = _shuffles(conflicting_duplicates(build), capsys)
+    assert shuffles and not [keys for _, keys in shuffles if "k_agent" in keys and "row_ord" in keys]
+
+
+@pytest.mark.parametrize("statuses", [False, True])
+def test_properties_alone_equal_those_of_the_whole_model(spark, odd_dir, statuses):
+    feed = read_feed(spark, odd_dir)
+    whole, alone = listing_model_from_feed(feed).model.tables(), properties_from_feed(feed, statuses=statuses).model.tables()
+    assert set(alone) == {"city", "property"} | ({"status"} if statuses else set())
+    for name, df in alone.items():
+        assert df.columns == whole[name].columns and _rows(df) == _rows(whole[name]), name
