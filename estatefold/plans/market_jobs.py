@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatefold.operators import homes as H
 from estatefold.operators import market as M
-from estatefold.operators.listing_model import listing_model_from_feed, model_records, report_model_from_feed
+from estatefold.operators.listing_model import listing_model_from_feed, model_records, properties_from_feed, report_model_from_feed
 from estatefold.session import fresh_dir, written
 from estatefold.sources.store import ModelStore
 from estatefold.sources.tables import read_feed
@@ -27,7 +27,7 @@ def merge_split_properties(spark: SparkSession, data_dir: str, store_root: str |
 
 def property_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property's price and status over time."""
-    return H.property_history(listing_model_from_feed(read_feed(spark, data_dir)))
+    return H.property_history(properties_from_feed(read_feed(spark, data_dir), statuses=True))
 
 
 def price_against_comparables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from estatefold.operators import reports as R
 from estatefold.operators.feed_profile import conflicting_duplicates
+from estatefold.operators.homes import property_history
 from estatefold.operators.listing_model import listing_model_from_feed, properties_from_feed
 from estatefold.plans import bridge_jobs, cleaning_jobs, model_reports, profile_jobs
 from estatefold.sources.tables import read_feed
@@ -109,3 +110,9 @@ def test_properties_alone_equal_those_of_the_whole_model(spark, odd_dir, statuse
     assert set(alone) == {"city", "property"} | ({"status"} if statuses else set())
     for name, df in alone.items():
         assert df.columns == whole[name].columns and _rows(df) == _rows(whole[name]), name
+
+
+def test_history_is_the_same_without_listings(spark, odd_dir):
+    feed = read_feed(spark, odd_dir)
+    found = property_history(properties_from_feed(feed, statuses=True))
+    assert sorted(map(str, found.collect())) == sorted(map(str, property_history(listing_model_from_feed(feed)).collect()))
