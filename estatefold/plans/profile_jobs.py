@@ -38,7 +38,7 @@ def feed_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_status_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status each property carried in the feed."""
-    return P.property_status_links(feed_build(spark, data_dir))
+    return P.property_status_links(properties_from_feed(read_feed(spark, data_dir), statuses=True))
 
 
 def approx_price_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

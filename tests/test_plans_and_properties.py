@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from estatefold.operators import reports as R
-from estatefold.operators.feed_profile import conflicting_duplicates
+from estatefold.operators.feed_profile import conflicting_duplicates, property_status_links
 from estatefold.operators.homes import property_history
 from estatefold.operators.listing_model import listing_model_from_feed, properties_from_feed
 from estatefold.plans import bridge_jobs, cleaning_jobs, model_reports, profile_jobs
@@ -116,3 +116,8 @@ def test_history_is_the_same_without_listings(spark, odd_dir):
     feed = read_feed(spark, odd_dir)
     found = property_history(properties_from_feed(feed, statuses=True))
     assert sorted(map(str, found.collect())) == sorted(map(str, property_history(listing_model_from_feed(feed)).collect()))
+
+
+def test_status_links_are_the_same_without_listings(spark, sf_small):
+    feed = read_feed(spark, sf_small)
+    assert _rows(property_status_links(properties_from_feed(feed, statuses=True))) == _rows(property_status_links(listing_model_from_feed(feed)))
