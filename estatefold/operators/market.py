@@ -12,6 +12,7 @@ from estatefold.functions.parse import parse_price
 from estatefold.functions.text import CI_AI, strip_text, text_key
 from estatefold.operators.listing_model import PROPERTY_KEY, ListingModel, ModelBuild
 from estatefold.operators.reports import mean_of, state_spellings
+from estatefold.session import written
 
 ALIKE = ["k_city", "k_state", "k_type", "bedrooms"]
 
@@ -31,6 +32,7 @@ def price_against_comparables(model: ListingModel, key_mode: str = CI_AI) -> Dat
         text_key("property_type", key_mode).alias("k_type"),
         F.coalesce("bedrooms", F.lit(-1)).alias("bedrooms"),  # parsed counts are never negative
     )
+    priced = written(priced, "priced-properties")
     group = Window.partitionBy(*ALIKE)
     prices = priced.groupBy(*ALIKE, "price").agg(F.count(F.lit(1)).alias("times"))
     prices = prices.withColumn("upto", F.sum("times").over(group.orderBy("price"))).withColumn("size", F.sum("times").over(group))

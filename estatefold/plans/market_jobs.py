@@ -32,7 +32,7 @@ def property_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_against_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced property against similar ones in its city."""
-    return M.price_against_comparables(listing_model_from_feed(read_feed(spark, data_dir)).model)
+    return M.price_against_comparables(properties_from_feed(read_feed(spark, data_dir)).model)
 
 
 def monthly_market_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from estatefold.operators import reports as R
 from estatefold.operators.feed_profile import conflicting_duplicates, property_status_links
 from estatefold.operators.homes import property_history
 from estatefold.operators.listing_model import listing_model_from_feed, properties_from_feed
+from estatefold.operators.market import price_against_comparables
 from estatefold.plans import bridge_jobs, cleaning_jobs, model_reports, profile_jobs
 from estatefold.sources.tables import read_feed
 
@@ -121,3 +122,9 @@ def test_history_is_the_same_without_listings(spark, odd_dir):
 def test_status_links_are_the_same_without_listings(spark, sf_small):
     feed = read_feed(spark, sf_small)
     assert _rows(property_status_links(properties_from_feed(feed, statuses=True))) == _rows(property_status_links(listing_model_from_feed(feed)))
+
+
+def test_comparables_are_the_same_without_listings(spark, sf_small):
+    feed = read_feed(spark, sf_small)
+    alone, whole = (price_against_comparables(build(feed).model) for build in (properties_from_feed, listing_model_from_feed))
+    assert sorted(map(str, alone.collect())) == sorted(map(str, whole.collect()))
