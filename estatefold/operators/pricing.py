@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from estatefold.functions.text import CI_AI, text_key
 from estatefold.operators.listing_model import ListingModel
+from estatefold.session import written
 
 NUMERIC = ["bedrooms", "bathrooms", "area_sqft", "year_built"]
 CATEGORICAL = ["type_key", "state_key"]
@@ -72,7 +73,8 @@ def fit_price_model(features: DataFrame, reg_param: float = 0.01) -> tuple[Pipel
 
 def estimate_prices(model: ListingModel, key_mode: str = CI_AI) -> DataFrame:
     """property_id, split, price and estimated_price for every property."""
-    features = property_features(model, key_mode)
+    # Read several times by the fit and once more for the estimates.
+    features = written(property_features(model, key_mode), "price-features")
     fitted, means = fit_price_model(features)
     scored = fitted.transform(_prepared(features, means))
     return scored.select(

@@ -60,4 +60,4 @@ def estimate_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated list price of every property from its features (80/20 split by id)."""
     from estatefold.operators.pricing import estimate_prices
 
-    return estimate_prices(feed_build(spark, data_dir).model)
+    return estimate_prices(properties_from_feed(read_feed(spark, data_dir)).model)
