@@ -74,6 +74,16 @@ class ModelBuild:
 
 RAW_MEASURES = ["price", "bedrooms", "bathrooms", "area", "lot_size", "year_built", "days_on_market"]
 TEXT_FIELDS = ["address", "city", "state", "zipcode", "property_type", "listing_url"]
+DEFAULTED_FIELDS = ["listing_agent", "status"]
+KEY_FIELDS = {
+    "k_address": "address",
+    "k_city": "city",
+    "k_state": "state",
+    "k_zipcode": "zipcode",
+    "k_agent": "listing_agent",
+    "k_status": "status",
+}
+"""The comparison keys of a record and the texts that they are made from."""
 
 
 def model_records(feed: DataFrame, key_mode: str = CI_AI) -> DataFrame:
@@ -90,19 +100,23 @@ def model_records(feed: DataFrame, key_mode: str = CI_AI) -> DataFrame:
         "row_ord",
         *keep,
         *[strip_text(c).alias(c) for c in TEXT_FIELDS],
-        blank_to_unknown(strip_text("listing_agent"), UNKNOWN).alias("listing_agent"),
-        blank_to_unknown(strip_text("status"), UNKNOWN).alias("status"),
+        *[strip_text(c).alias(c) for c in DEFAULTED_FIELDS],
         *[F.col(m).alias(f"raw_{m}") for m in RAW_MEASURES],
     )
-    return stripped.select(
-        "*",
-        text_key("address", key_mode).alias("k_address"),
-        text_key("city", key_mode).alias("k_city"),
-        text_key("state", key_mode).alias("k_state"),
-        text_key("zipcode", key_mode).alias("k_zipcode"),
-        text_key("listing_agent", key_mode).alias("k_agent"),
-        text_key("status", key_mode).alias("k_status"),
-    )
+    return _with_keys(stripped.withColumns({c: blank_to_unknown(c, UNKNOWN) for c in DEFAULTED_FIELDS}), key_mode)
+
+
+def _with_keys(records: DataFrame, key_mode: str) -> DataFrame:
+    return records.select("*", *[text_key(c, key_mode).alias(k) for k, c in KEY_FIELDS.items()])
+
+
+def _by_property(records: DataFrame, key_mode: str) -> DataFrame:
+    """The records with all of a property's in one partition.
+
+    A key is about as long as its text, so keys are left out of the shuffle and made again after it.
+    """
+    dealt = records.drop(*KEY_FIELDS).repartition(*[text_key(KEY_FIELDS[k], key_mode) for k in PROPERTY_KEY])
+    return _with_keys(dealt, key_mode)
 
 
 def property_measures(area_source: str = "lot_size") -> list:
@@ -150,12 +164,12 @@ ID_COLUMNS = {
 }
 
 
-def _first_records(records: DataFrame) -> DataFrame:
+def _first_records(records: DataFrame, key_mode: str) -> DataFrame:
     """The first record of each listing, with its property's first ``row_ord`` as ``property_ord``.
 
-    They are written to the shared folder, as all tables are made from them.
+    One shuffle serves both. They are written to the shared folder, as all tables are made from them.
     """
-    firsts = first_wins(records, LISTING_KEY)
+    firsts = first_wins(_by_property(records, key_mode), LISTING_KEY)
     firsts = firsts.withColumn("property_ord", F.min("row_ord").over(Window.partitionBy(*PROPERTY_KEY)))
     return written(firsts, "first-records")
 
@@ -195,7 +209,7 @@ def build_listing_model(
     """
     stored = keyed_tables(existing, key_mode) if existing is not None else {}
     origin = [c for c in ORIGIN if c in records.columns]
-    firsts = _first_records(records)
+    firsts = _first_records(records, key_mode)
     home = firsts.where("row_ord = property_ord")
     city_first = _spelled_keys(home, CITY_KEY, ["city", "state", "zipcode"], "row_ord")
     agent_first = _spelled_keys(firsts, AGENT_KEY, ["listing_agent"], "row_ord")
@@ -224,10 +238,10 @@ def build_listing_model(
     status_all = _union(stored.get("status"), status_new, ["status_id", "status", *STATUS_KEY])
 
     property_cols = TABLE_SCHEMAS["property"].fieldNames()
-    property_new = home.join(numbered["property"], "row_ord").join(city_all.select("city_id", *CITY_KEY), CITY_KEY)
-    property_new = property_new.select(
-        "property_id", "address", "city_id", "property_type", *property_measures(area_source), "row_ord", *origin, *PROPERTY_KEY
-    )
+    # Measures are parsed before the joins, so numbers are shuffled instead of texts.
+    measured = home.select("row_ord", *origin, "address", "property_type", *property_measures(area_source), *PROPERTY_KEY)
+    property_new = measured.join(numbered["property"], "row_ord").join(city_all.select("city_id", *CITY_KEY), CITY_KEY)
+    property_new = property_new.select(*property_cols, "row_ord", *origin, *PROPERTY_KEY)
 
     property_ids = numbered["property"].withColumnRenamed("row_ord", "property_ord")
     if existing is not None:
@@ -294,18 +308,18 @@ def properties_from_feed(
     one more pass over the feed.
     """
     records = model_records(feed, key_mode)
-    home = written(first_wins(records, PROPERTY_KEY), "first-records")
+    home = written(first_wins(_by_property(records, key_mode), PROPERTY_KEY), "first-records")
     new = {"city": _spelled_keys(home, CITY_KEY, ["city", "state", "zipcode"], "row_ord"), "property": home.select("row_ord")}
     if statuses:
         new["status"] = _spelled_keys(records, STATUS_KEY, ["status"], "row_ord")
     numbered = assign_dense_ids_many(new, "row_ord", ID_COLUMNS)
-    keyed_property = home.join(numbered["property"], "row_ord")
+    measured = home.select("row_ord", "address", "property_type", *property_measures(area_source), *PROPERTY_KEY)
+    keyed_property = measured.join(numbered["property"], "row_ord")
     model = ListingModel(
         city=numbered["city"].select(*TABLE_SCHEMAS["city"].fieldNames()),
         agent=None,
         status=numbered["status"].select(*TABLE_SCHEMAS["status"].fieldNames()) if statuses else None,
         property=keyed_property.join(numbered["city"].select("city_id", *CITY_KEY), CITY_KEY)
-        .select("*", *property_measures(area_source))
         .select(*TABLE_SCHEMAS["property"].fieldNames()),
         listing=None,
     )
@@ -322,7 +336,7 @@ def report_model_from_feed(feed: DataFrame, key_mode: str = CI_AI, area_source:
     the same order as the dense ids of a stored model.
     """
     records = model_records(feed, key_mode)
-    listing = _first_records(records).withColumnRenamed("property_ord", "property_id")
+    listing = _first_records(records, key_mode).withColumnRenamed("property_ord", "property_id")
     home = listing.where("row_ord = property_id")
     city = _spelled_keys(home, CITY_KEY, ["city", "state", "zipcode"], "city_id")
     agent = _spelled_keys(listing, AGENT_KEY, ["listing_agent"], "agent_id")
@@ -331,9 +345,9 @@ def report_model_from_feed(feed: DataFrame, key_mode: str = CI_AI, area_source:
         city=city.drop(*CITY_KEY),
         agent=agent.drop(*AGENT_KEY),
         status=status.drop(*STATUS_KEY),
-        property=home.join(city.select("city_id", *CITY_KEY), CITY_KEY).select(
-            "property_id", "address", "city_id", "property_type", *property_measures(area_source)
-        ),
+        property=home.select("property_id", "address", "property_type", *property_measures(area_source), *CITY_KEY)
+        .join(city.select("city_id", *CITY_KEY), CITY_KEY)
+        .drop(*CITY_KEY),
         listing=listing.join(agent.select("agent_id", *AGENT_KEY), AGENT_KEY)
         .join(status.select("status_id", *STATUS_KEY), STATUS_KEY)
         .select(F.col("row_ord").alias("listing_id"), "property_id", "agent_id", "status_id", "listing_url"),
