@@ -1,6 +1,6 @@
 """Dashboard jobs: several result sets over one materialised model or wide view.
 
-The model (or the wide view) is built once and checkpointed to the shared
+The model (or the wide view) is built once and written to the shared
 folder, then every result set reads it; the results are returned together in
 one long table (report, rank, label, value) that a chart layer can split.
 """
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from estatefold.operators import reports as R
 from estatefold.operators.bridge_model import bridge_records, build_bridge_model
-from estatefold.operators.listing_model import ListingModel, listing_model_from_feed
+from estatefold.operators.listing_model import ListingModel, listing_model_from_feed, report_model_from_feed
 from estatefold.operators.sql_access import DASHBOARD_SQL, run_sql
-from estatefold.session import checkpoint_root
+from estatefold.session import checkpoint_root, written
 from estatefold.sources.tables import read_feed, read_status_codes
 
 LONG_COLUMNS = ["report", "rank", "label", "value"]
@@ -64,8 +64,7 @@ def sql_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_view_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide view built once, then its six dashboard result sets."""
-    checkpoint_root(spark)
-    wide = R.listing_wide(listing_model_from_feed(read_feed(spark, data_dir)).model).checkpoint(eager=True)
+    wide = written(R.listing_wide(report_model_from_feed(read_feed(spark, data_dir)).model), "wide-view")
     histogram = R.price_histogram(wide)
     parts = [
         _long("top_cities_by_price", R.wide_top_cities_by_price(wide), F.col("label"), F.col("avg_price"),

@@ -8,6 +8,7 @@ import pytest
 
 from estatefold.functions.text import CI_AI
 from estatefold.operators import listing_model
+from estatefold.plans import dashboard_jobs
 from estatefold.schemas import FEED_SCHEMA
 
 
@@ -34,3 +35,18 @@ def test_records_are_read_by_methods_that_the_jvm_compiles(records, tmp_path, sp
     plan = _plan(listing_model.model_records(spark.read.parquet(path)), capsys, "codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
     assert sizes and max(sizes) < 8000
+
+
+@pytest.mark.parametrize("report", [dashboard_jobs.wide_view_dashboard_reports])
+def test_dashboards_number_no_rows(report, spark, tmp_path, monkeypatch):
+    def numbered(*args, **kwargs):
+        raise AssertionError("no report shows ids")
+
+    monkeypatch.setattr(listing_model, "assign_dense_ids_many", numbered)
+    # One listing made up for the test.
+    row = {"row_ord": 1, "price": "$100,000", "address": "1 Ash St", "city": "Alton", "state": "MA", "bedrooms": "2 bds", "status": "Sold"}
+    feed = spark.createDataFrame([tuple(row.get(c) for c in FEED_SCHEMA.names)], FEED_SCHEMA)
+    feed.write.parquet(str(tmp_path / "listing_feed.parquet"))
+    rows = {(r["report"], r["label"]): r["value"] for r in report(spark, str(tmp_path)).collect()}
+    assert rows["listings_by_status", "Sold"] == 1
+    assert rows["price_by_bedrooms", "2"] == 100000
