@@ -7,6 +7,8 @@ one long table (report, rank, label, value) that a chart layer can split.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from estatefold.operators import reports as R
 from estatefold.operators.bridge_model import bridge_records, build_bridge_model
 from estatefold.operators.listing_model import ListingModel, listing_model_from_feed, report_model_from_feed
 from estatefold.operators.sql_access import DASHBOARD_SQL, run_sql
-from estatefold.session import checkpoint_root, written
+from estatefold.session import together, written
 from estatefold.sources.tables import read_feed, read_status_codes
 
 LONG_COLUMNS = ["report", "rank", "label", "value"]
@@ -32,10 +34,10 @@ def _long(report: str, df: DataFrame, label, value, order: list) -> DataFrame:
 
 
 def materialized_model(spark: SparkSession, data_dir: str) -> ListingModel:
-    """The listing model built from the feed, each table checkpointed once."""
-    checkpoint_root(spark)
-    model = listing_model_from_feed(read_feed(spark, data_dir)).model
-    return ListingModel(**{n: df.checkpoint(eager=True) for n, df in model.tables().items()})
+    """The listing model built from the feed, for reports that show no ids; each table written once."""
+    tables = report_model_from_feed(read_feed(spark, data_dir)).model.tables()
+    stored = together([partial(written, df, f"report-{name}") for name, df in tables.items()])
+    return ListingModel(**dict(zip(tables, stored)))
 
 
 def sql_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:

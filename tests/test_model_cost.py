@@ -37,7 +37,7 @@ def test_records_are_read_by_methods_that_the_jvm_compiles(records, tmp_path, sp
     assert sizes and max(sizes) < 8000
 
 
-@pytest.mark.parametrize("report", [dashboard_jobs.wide_view_dashboard_reports])
+@pytest.mark.parametrize("report", [dashboard_jobs.sql_dashboard_reports, dashboard_jobs.wide_view_dashboard_reports])
 def test_dashboards_number_no_rows(report, spark, tmp_path, monkeypatch):
     def numbered(*args, **kwargs):
         raise AssertionError("no report shows ids")
